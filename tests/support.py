@@ -66,7 +66,7 @@ def rows_of_spark(df, columns):
 
 
 def rows_of_sql(con, sql, columns):
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
     return [tuple(_norm(v) for v in r) for r in res.fetchall()]
 
 
