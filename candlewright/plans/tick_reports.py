@@ -338,3 +338,9 @@ DATASET_OVERVIEW_SQL = """SELECT count(*) AS rows,
   count(DISTINCT market_id) AS markets, min(datetime) AS first_tick, max(datetime) AS last_tick,
   (epoch_us(max(datetime)) - epoch_us(min(datetime))) / 1e6 AS duration_s
 FROM candle_ticks"""
+
+_HISTORY_COLS = ["market_id", "datetime"] + [f"CASE WHEN isnan({c}) THEN NULL ELSE {c}::DOUBLE END AS {c}"
+                                             for c in _FLOATS] + _BOOLS
+HISTORY_CTE = ("u AS (SELECT *, false AS is_legacy FROM candle_ticks UNION ALL BY NAME "
+               "SELECT * EXCLUDE (btc_usd), btc_usd AS btc_binance, true AS is_legacy FROM legacy_ticks), "
+               "h AS (SELECT DISTINCT " + ", ".join(_HISTORY_COLS) + ", is_legacy FROM u)")
