@@ -148,3 +148,26 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         F.first("_n").alias("_n"),
         *[F.max(F.when(F.col("_name") == name, F.col("_qv"))).alias(name) for name in probs])
     return wide
+
+
+def bounded_frames(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], lookback: int,
+                   block_rows: int = 50_000, num_blocks: int | None = None) -> DataFrame:
+    """Prepare a long series for windows that look back at most ``lookback`` rows.
+
+    Adds ``_pos`` (1-based position within the key), ``_fb`` (frame block) and
+    ``_core``.  Each block of ``block_rows`` rows also carries a copy of the last
+    ``lookback`` rows of the block before it (``_core`` false), so a window
+    ``partitionBy(*keys, "_fb").orderBy("_pos")`` sees every row it needs while
+    holding at most ``block_rows + lookback`` rows.  Keep only ``_core`` rows
+    after the window.
+    """
+    if lookback > block_rows:
+        raise ValueError("lookback must not exceed block_rows")
+    ranked = running_totals(df, keys, order, position="_pos", num_blocks=num_blocks)
+    block = F.floor((F.col("_pos") - 1) / F.lit(block_rows)).cast("long")
+    core = ranked.withColumn("_fb", block).withColumn("_core", F.lit(True))
+    if lookback == 0:
+        return core
+    in_tail = F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= F.lit(block_rows - lookback)
+    halo = ranked.where(in_tail).withColumn("_fb", block + 1).withColumn("_core", F.lit(False))
+    return core.unionByName(halo)

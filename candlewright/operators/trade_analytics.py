@@ -165,7 +165,7 @@ def pnl_by_bucket(trades: DataFrame, value: str = "edge", edges: Sequence[float]
         F.sum("pnl").alias("pnl"),
         (F.count_if(is_win()) / F.count(F.lit(1))).alias("win_rate"),
         F.avg(value).alias(f"mean_{value}")).select(
-        by, F.element_at(arr, F.col("_b")).alias("lo"), F.element_at(arr, F.col("_b") + 1).alias("hi"),
+        by, F.try_element_at(arr, F.col("_b")).alias("lo"), F.try_element_at(arr, F.col("_b") + 1).alias("hi"),
         "n", "pnl", "win_rate", f"mean_{value}")
 
 
@@ -183,8 +183,8 @@ def calibration(ledger: DataFrame, edges: Sequence[float] = PROB_BUCKET_EDGES) -
         F.count(F.lit(1)).alias("n"),
         F.avg("predicted_prob").alias("mean_prob"),
         F.avg(F.col("resolved_yes").cast("double")).alias("realised")).select(
-        "strategy", F.element_at(arr, F.col("_b")).alias("lo"),
-        F.element_at(arr, F.col("_b") + 1).alias("hi"), "n", "mean_prob", "realised")
+        "strategy", F.try_element_at(arr, F.col("_b")).alias("lo"),
+        F.try_element_at(arr, F.col("_b") + 1).alias("hi"), "n", "mean_prob", "realised")
 
 
 def edge_realisation(trades: DataFrame, bins: int = 12) -> DataFrame:
@@ -214,8 +214,8 @@ def edge_time_matrix(trades: DataFrame, time_step: int = 30,
     grid = (kept.select("strategy", "time_bucket").distinct()
                 .withColumn("_b", F.explode(F.sequence(F.lit(1), F.lit(len(edges) - 1)))))
     return grid.join(cells, ["strategy", "time_bucket", "_b"], "left").select(
-        "strategy", "time_bucket", F.element_at(arr, F.col("_b")).alias("edge_lo"),
-        F.element_at(arr, F.col("_b") + 1).alias("edge_hi"),
+        "strategy", "time_bucket", F.try_element_at(arr, F.col("_b")).alias("edge_lo"),
+        F.try_element_at(arr, F.col("_b") + 1).alias("edge_hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "win_rate", "mean_pnl")
 
 
@@ -243,7 +243,7 @@ def threshold_sweep(trades: DataFrame, value: str, thresholds: Sequence[float])
         F.sum(F.coalesce("_p", F.lit(0.0))).over(down).alias("pnl"),
         F.sum(F.coalesce("_s", F.lit(0.0))).over(down).alias("_stake"))
     return swept.select(
-        "strategy", F.element_at(arr, F.col("_k") + 1).alias("threshold"),
+        "strategy", F.try_element_at(arr, F.col("_k") + 1).alias("threshold"),
         F.col("n").cast("long").alias("n"), F.col("wins").cast("long").alias("wins"),
         F.try_divide(F.col("wins"), F.col("n")).alias("win_rate"), "pnl",
         F.when(F.col("n") > 0, roi("pnl", "_stake")).alias("roi"))
