@@ -4,21 +4,24 @@ A window ``partitionBy(key).orderBy(t)`` sends every row of a key to one task.
 Market data is skewed (a long-running market can hold a tenth of all ticks, a
 strategy a third of all trades), so ordered scans here run in two levels:
 
-1. range-partition the rows by ``(keys, order)``, which splits a hot key over
-   several partitions, and tag each row with its partition (its *block*);
+1. cut the leading order column into ranges at approximate quantiles (computed
+   once, a literal array of at most ``num_blocks - 1`` bounds) and tag each row
+   with its range, its *block*; a hot key is split over many blocks;
 2. scan each (block, key) slice locally, aggregate one small row per slice,
    carry the slice totals forward over the blocks of the key (a tiny table),
    and join the carry back.
 
-Every step is a built-in DataFrame operation; no group is collected into one
-task or onto the driver.  The block table has one row per (key, block), so its
-size is bounded by keys + blocks.
+The block is a deterministic function of the row, so both branches of the plan
+and any recomputed task agree on it; the bounds only affect balance, never the
+result.  Every step is a built-in DataFrame operation; no group is collected
+into one task or onto the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +38,37 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _numeric(c: Column, dtype: str) -> Column:
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(c).cast("double")
+    if dtype == "date":
+        return F.unix_date(c).cast("double")
+    return c.cast("double")
+
+
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                 num_blocks: int | None = None) -> DataFrame:
-    """Range-partition by (keys, order) and tag each row with its partition id."""
+    """Tag each row with the range of its leading order value (a deterministic block id).
+
+    The leading order column must be numeric, a date or a timestamp.
+    """
     n = _num_blocks(df, num_blocks)
-    return (df.repartitionByRange(n, *_as_cols(list(keys)), *_as_cols(order))
-              .withColumn(BLOCK, F.spark_partition_id()))
+    lead = order[0]
+    lead_col = F.col(lead) if isinstance(lead, str) else lead
+    dtype = df.select(lead_col.alias("_lead")).schema.fields[0].dataType.simpleString()
+    value = _numeric(lead_col, dtype)
+    if n <= 1:
+        return df.withColumn(BLOCK, F.lit(0))
+    probs = [i / n for i in range(1, n)]
+    found = df.select(value.alias("_o")).agg(F.percentile_approx("_o", probs, 10000).alias("_b")).collect()
+    bounds = sorted({float(b) for b in (found[0]["_b"] or []) if b is not None}) if found else []
+    if not bounds:
+        return df.withColumn(BLOCK, F.lit(0))
+    # Binary search of the bounds in the JVM; NULL leading values sort first, into block 0.
+    splits = [float("-inf")] + bounds + [float("inf")]
+    staged = df.withColumn("_lead_v", F.coalesce(value, F.lit(float("-inf"))))
+    blocked = Bucketizer(splits=splits, inputCol="_lead_v", outputCol="_lead_b").transform(staged)
+    return blocked.withColumn(BLOCK, F.col("_lead_b").cast("int")).drop("_lead_v", "_lead_b")
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

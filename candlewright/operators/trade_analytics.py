@@ -492,6 +492,7 @@ def binary_metrics(rows: DataFrame, keys: Sequence[str], score: str, label: str)
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q"))
     auc = auc.select(*keys, F.when((F.col("_p") > 0) & (F.col("_q") > 0),
                                    F.col("_pairs_won") / (F.col("_p") * F.col("_q"))).alias("_auc"))
-    return basic.join(auc, keys, "left").select(
+    joined = basic.join(auc, keys, "left") if keys else attach_scalars(basic, auc)
+    return joined.select(
         *keys, "n", F.round("_auc", 4).alias("auc"), F.round("_brier", 4).alias("brier"),
         F.round("_acc", 4).alias("accuracy"))
