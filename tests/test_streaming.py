@@ -111,3 +111,25 @@ def test_ledger_stream_single_pass_equals_batch(spark, tmp_path):
     for tid, w in want.items():
         assert have[tid][0] == w[0]
         assert have[tid][1] == pytest.approx(w[3])
+
+
+def test_tick_stream_equals_batch_sampler(spark, tmp_path):
+    from candlewright.plans import candles as C
+    from candlewright.streaming import pipelines as P
+    d = folder("sf0.001")
+    got = P.tick_stream(spark, d, base=str(tmp_path))
+    cols = ["market_id", "datetime", "yes_price", "no_price", "btc_binance", "btc_coinbase", "btc_kraken"]
+    same(got, C.sample_ticks(spark, d), cols)
+
+
+def test_signal_stream_trades_pass_their_rules(spark, tmp_path):
+    from candlewright.streaming import pipelines as P
+    trades = P.signal_stream(spark, folder("sf0.01"), base=str(tmp_path)).collect()
+    rules = {r["config_id"]: r["entry_rules"] for r in
+             spark.read.parquet(os.path.join(folder("sf0.01"), "strategy_configs.parquet")).collect()}
+    assert trades
+    for t in trades:
+        r = rules[t["strategy_id"]]
+        assert r["min_edge"] <= t["edge"] <= r["max_edge"]
+        assert r["min_price"] < t["yes_price"] < r["max_price"]
+    assert len({t["trade_id"] for t in trades}) == len(trades)
