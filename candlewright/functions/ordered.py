@@ -26,6 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
+# Fixed block widths (seconds) for time-ordered scans whose rows per step are bounded.
+HOUR_S = 3600
+WEEK_S = 7 * 24 * 3600
 
 
 def _num_blocks(df: DataFrame, num_blocks: int | None) -> int:
@@ -40,23 +43,29 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
 
 def _numeric(c: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
-        return F.unix_micros(c).cast("double")
+        return F.unix_micros(c) / F.lit(1_000_000.0)
     if dtype == "date":
         return F.unix_date(c).cast("double")
     return c.cast("double")
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                num_blocks: int | None = None) -> DataFrame:
+                num_blocks: int | None = None, width: float | None = None) -> DataFrame:
     """Tag each row with the range of its leading order value (a deterministic block id).
 
-    The leading order column must be numeric, a date or a timestamp.
+    The leading order column must be numeric, a date or a timestamp (seconds).
+    With ``width`` the ranges are fixed steps of that size, which needs no pass
+    over the data (for time-ordered series whose rows per step are bounded, such
+    as one market's ticks per hour); otherwise they are cut at approximate
+    quantiles computed once.
     """
-    n = _num_blocks(df, num_blocks)
     lead = order[0]
     lead_col = F.col(lead) if isinstance(lead, str) else lead
     dtype = df.select(lead_col.alias("_lead")).schema.fields[0].dataType.simpleString()
     value = _numeric(lead_col, dtype)
+    if width:
+        return df.withColumn(BLOCK, F.coalesce(F.floor(value / F.lit(float(width))), F.lit(0)).cast("long"))
+    n = _num_blocks(df, num_blocks)
     if n <= 1:
         return df.withColumn(BLOCK, F.lit(0))
     probs = [i / n for i in range(1, n)]
@@ -73,7 +82,7 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, position: str | None = None,
-                   num_blocks: int | None = None) -> DataFrame:
+                   num_blocks: int | None = None, block_width: float | None = None) -> DataFrame:
     """Add running sums (and a 1-based position) within each key in the given order.
 
     ``sums`` maps output names to value expressions; NULL values count as 0.
@@ -87,7 +96,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     for name, expr in sums.items():
         staged = staged.withColumn(f"_v_{name}", F.coalesce(expr.cast("double") if name != position
                                                             else expr.cast("long"), F.lit(0)))
-    blocks = with_blocks(staged, keys, order, num_blocks)
+    blocks = with_blocks(staged, keys, order, num_blocks, block_width)
     local_w = (Window.partitionBy(BLOCK, *keys).orderBy(*_as_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = blocks.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_loc_{n}") for n in sums])
@@ -104,13 +113,13 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
-                 num_blocks: int | None = None) -> DataFrame:
+                 num_blocks: int | None = None, block_width: float | None = None) -> DataFrame:
     """Add ``out = last non-null source value at or before the row`` within each key.
 
     ``columns`` maps output names to source columns.  ``order`` is a list of
     column names forming a total order within a key.
     """
-    blocks = with_blocks(df, keys, order, num_blocks)
+    blocks = with_blocks(df, keys, order, num_blocks, block_width)
     local_w = (Window.partitionBy(BLOCK, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = blocks.select("*", *[F.last(src, ignorenulls=True).over(local_w).alias(f"_loc_{out}")
@@ -179,7 +188,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
 
 
 def bounded_frames(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], lookback: int,
-                   block_rows: int = 50_000, num_blocks: int | None = None) -> DataFrame:
+                   block_rows: int = 50_000, num_blocks: int | None = None,
+                   block_width: float | None = None) -> DataFrame:
     """Prepare a long series for windows that look back at most ``lookback`` rows.
 
     Adds ``_pos`` (1-based position within the key), ``_fb`` (frame block) and
@@ -191,7 +201,7 @@ def bounded_frames(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     """
     if lookback > block_rows:
         raise ValueError("lookback must not exceed block_rows")
-    ranked = running_totals(df, keys, order, position="_pos", num_blocks=num_blocks)
+    ranked = running_totals(df, keys, order, position="_pos", num_blocks=num_blocks, block_width=block_width)
     block = F.floor((F.col("_pos") - 1) / F.lit(block_rows)).cast("long")
     core = ranked.withColumn("_fb", block).withColumn("_core", F.lit(True))
     if lookback == 0:
@@ -199,3 +209,22 @@ def bounded_frames(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     in_tail = F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= F.lit(block_rows - lookback)
     halo = ranked.where(in_tail).withColumn("_fb", block + 1).withColumn("_core", F.lit(False))
     return core.unionByName(halo)
+
+
+def grouped_positions(df: DataFrame, group: str, group_order: Sequence[str], within_order: Sequence[str],
+                      name: str = "_pos", group_width: float | None = 24 * HOUR_S,
+                      within_width: float | None = HOUR_S) -> DataFrame:
+    """1-based global position in the order (group_order..., group, within_order...).
+
+    ``group_order`` columns are constant within a group (for example a market's
+    window start).  Groups are ranked on their own small table and rows within
+    each group with the two-level scan, so neither a long global order nor a
+    group holding a large share of the rows is scanned by one task.
+    """
+    sizes = df.groupBy(*group_order, group).agg(F.count(F.lit(1)).alias("_gsize"))
+    offsets = running_totals(sizes, [], [*group_order, group], sums={"_gcum": F.col("_gsize")},
+                             block_width=group_width)
+    offsets = offsets.select(group, (F.col("_gcum") - F.col("_gsize")).cast("long").alias("_goff"))
+    within = running_totals(df, [group], list(within_order), position="_wpos", block_width=within_width)
+    return (within.join(offsets, group).withColumn(name, F.col("_goff") + F.col("_wpos"))
+                  .drop("_goff", "_wpos"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import EXCHANGES, attach_scalars, epoch_seconds
-from candlewright.functions.ordered import forward_fill
+from candlewright.functions.ordered import HOUR_S, forward_fill
 from candlewright.sources.decode import series_interval, series_underlying
 
 QUOTE_START_CAP_S = 30
@@ -69,7 +69,8 @@ def _quote_fill(grid: DataFrame, quotes: DataFrame, windows: DataFrame) -> DataF
     rows = (grid.select("market_id", "k", F.lit(1).alias("_grid"))
                 .unionByName(per_sec.select("market_id", "k", F.lit(0).alias("_grid"), "_yes", "_no"),
                              allowMissingColumns=True))
-    filled = forward_fill(rows, ["market_id"], ["k", "_grid"], {"yes_price": "_yes", "no_price": "_no"})
+    filled = forward_fill(rows, ["market_id"], ["k", "_grid"], {"yes_price": "_yes", "no_price": "_no"},
+                          block_width=HOUR_S)
     return filled.where(F.col("_grid") == 1).select("market_id", "k", "yes_price", "no_price")
 
 
@@ -85,7 +86,7 @@ def _spot_fill(grid: DataFrame, spot: DataFrame) -> DataFrame:
     rows = (wanted.select("exchange", "instrument", "g", "underlying", F.lit(1).alias("_grid"))
                   .unionByName(per_sec.select("exchange", "instrument", "g", F.lit(0).alias("_grid"), "_px"),
                                allowMissingColumns=True))
-    filled = forward_fill(rows, ["exchange", "instrument"], ["g", "_grid"], {"spot": "_px"})
+    filled = forward_fill(rows, ["exchange", "instrument"], ["g", "_grid"], {"spot": "_px"}, block_width=HOUR_S)
     at_grid = filled.where(F.col("_grid") == 1)
     return at_grid.groupBy("underlying", "g").agg(*[
         F.max(F.when(F.col("exchange") == x, F.col("spot"))).alias(f"btc_{x}") for x in EXCHANGES])

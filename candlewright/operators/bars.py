@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import safe_div
-from candlewright.functions.ordered import bounded_frames
+from candlewright.functions.ordered import WEEK_S, bounded_frames
 
 SERIES = ["exchange", "instrument"]
 EMA_SPANS = [9, 20, 34]
@@ -37,7 +37,7 @@ def full_history_rows(span: int) -> int:
 
 
 def _framed(bars: DataFrame, lookback: int) -> tuple[DataFrame, Window]:
-    framed = bounded_frames(bars, SERIES, ["candle_ts"], lookback)
+    framed = bounded_frames(bars, SERIES, ["candle_ts"], lookback, block_width=WEEK_S)
     return framed, Window.partitionBy(*SERIES, "_fb").orderBy("_pos")
 
 

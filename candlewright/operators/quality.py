@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import PRICE_COLUMNS, attach_scalars
-from candlewright.functions.ordered import exact_quantiles, running_totals
+from candlewright.functions.ordered import HOUR_S, exact_quantiles, running_totals
 from candlewright.operators.ticks import TICK_ORDER
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -113,7 +113,7 @@ def candle_completeness(ticks: DataFrame) -> DataFrame:
 
 def with_position(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """0-based position of each row within its market in time order (two-level scan)."""
-    ranked = running_totals(ticks, ["market_id"], list(order), position="_pos1")
+    ranked = running_totals(ticks, ["market_id"], list(order), position="_pos1", block_width=HOUR_S)
     return ranked.withColumn("position", (F.col("_pos1") - 1).cast("int")).drop("_pos1")
 
 
@@ -129,7 +129,8 @@ def null_runs(ticks: DataFrame, column: str = "yes_price") -> DataFrame:
     before it in the market; that count comes from a two-level running sum.
     """
     counted = running_totals(ticks, ["market_id"], TICK_ORDER,
-                             sums={"_seen": F.when(F.col(column).isNotNull(), F.lit(1)).otherwise(F.lit(0))})
+                             sums={"_seen": F.when(F.col(column).isNotNull(), F.lit(1)).otherwise(F.lit(0))},
+                             block_width=HOUR_S)
     nulls = counted.where(F.col(column).isNull())
     return nulls.groupBy("market_id", "_seen").agg(
         F.min("datetime").alias("run_start"), F.count(F.lit(1)).alias("length")).drop("_seen")

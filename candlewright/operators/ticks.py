@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import (EXCHANGES, PRICE_COLUMNS, clean_doubles, epoch_seconds, safe_div)
-from candlewright.functions.ordered import forward_fill
+from candlewright.functions.ordered import HOUR_S, forward_fill
 from candlewright.sources.tables import CANDLE_COLUMNS, TICK_SUPERSET_SCHEMA, table_path
 
 CONSTANT_FLAGS = ["above_ema9", "above_ema20", "above_ema34", "above_all_emas", "below_all_emas", "prev_green"]
@@ -106,7 +106,8 @@ def pct_change(ticks: DataFrame, opens: DataFrame | None = None) -> DataFrame:
     NULL before the first price, with a NULL open, or when the open is 0.
     """
     opens = candle_opens(ticks) if opens is None else opens
-    filled = forward_fill(ticks, ["market_id"], TICK_ORDER, {f"_ff_{x}": f"btc_{x}" for x in EXCHANGES})
+    filled = forward_fill(ticks, ["market_id"], TICK_ORDER, {f"_ff_{x}": f"btc_{x}" for x in EXCHANGES},
+                          block_width=HOUR_S)
     out = filled.join(opens, "market_id", "left")
     for x in EXCHANGES:
         out = out.withColumn(f"pct_change_{x}",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewright.functions import buckets as B
 from candlewright.functions.columns import FEE, attach_scalars, roi, strategy_tag, win_payout
-from candlewright.functions.ordered import exact_quantiles, running_totals
+from candlewright.functions.ordered import HOUR_S, exact_quantiles, running_totals
 
 # Sweep thresholds: edge t = k/100 for k = 0..29; probability t = 5k/100 for k = 0..18.
 EDGE_SWEEP_THRESHOLDS = [k / 100 for k in range(0, 30)]
@@ -150,7 +150,7 @@ def cumulative_pnl(trades: DataFrame) -> DataFrame:
     """Running P&L per strategy in (opened_at, trade_id) order, with the 1-based trade number."""
     base = trades.select("strategy", "trade_id", "opened_at", "pnl")
     out = running_totals(base, ["strategy"], ["opened_at", "trade_id"],
-                         sums={"cum_pnl": F.col("pnl")}, position="n")
+                         sums={"cum_pnl": F.col("pnl")}, position="n", block_width=HOUR_S)
     return out.select("strategy", "trade_id", "opened_at", "pnl", "n", "cum_pnl")
 
 

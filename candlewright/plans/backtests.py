@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewright.functions.columns import (FEE, STAKE, attach_scalars, epoch_seconds, floor_epoch_seconds, round6,
                                              safe_div, win_payout)
-from candlewright.functions.ordered import forward_fill, running_totals
+from candlewright.functions.ordered import HOUR_S, forward_fill, running_totals
 from candlewright.operators import ledger as L
 from candlewright.operators import lookup as LK
 from candlewright.operators.ticks import TICK_ORDER, earliest_resolution
@@ -86,7 +86,8 @@ def holdout_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         ["open_btc_binance"],
         F.min(F.when(F.col("btc_binance").isNotNull(), F.struct("datetime", "btc_binance")))["btc_binance"])
         .alias("_open"))
-    filled = forward_fill(inside, ["market_id"], TICK_ORDER, {"_spot": "btc_binance"}).join(opens, "market_id")
+    filled = forward_fill(inside, ["market_id"], TICK_ORDER, {"_spot": "btc_binance"},
+                          block_width=HOUR_S).join(opens, "market_id")
     t_rem = (F.col("interval_s") - (floor_epoch_seconds("datetime") - F.col("candle_ts"))).cast("int")
     return filled.select("market_id", "datetime", "candle_ts", "yes_price", "no_price", "label",
                          t_rem.alias("time_remaining"),
@@ -96,7 +97,7 @@ def holdout_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(ticks: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Tag markets: the earliest floor(share*k) by (candle_ts, market_id) train, the rest test."""
     markets = ticks.select("market_id", "candle_ts").distinct()
-    ranked = running_totals(markets, [], ["candle_ts", "market_id"], position="_rank")
+    ranked = running_totals(markets, [], ["candle_ts", "market_id"], position="_rank", block_width=24 * HOUR_S)
     total = markets.agg(F.count(F.lit(1)).alias("_k"))
     tagged = attach_scalars(ranked, total).withColumn(
         "is_train", F.col("_rank") <= F.floor(F.col("_k") * F.lit(train_share)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import attach_scalars
-from candlewright.functions.ordered import running_totals
+from candlewright.functions.ordered import HOUR_S, running_totals
 from candlewright.operators import quality as Q
 from candlewright.operators import ticks as TK
 from candlewright.sources.tables import (CANDLE_COLUMNS, candle_ticks, distinct_ticks, read_table, resolutions,
@@ -135,7 +135,8 @@ def cumulative_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                         for i, s in enumerate(sets)])
     long_df = per_minute.select("minute", F.explode(entries).alias("e")).select(
         F.col("e.feature_set").alias("feature_set"), "minute", F.col("e.valid").alias("valid"))
-    out = running_totals(long_df, ["feature_set"], ["minute"], sums={"cum_valid": F.col("valid")})
+    out = running_totals(long_df, ["feature_set"], ["minute"], sums={"cum_valid": F.col("valid")},
+                         block_width=24 * HOUR_S)
     return out.select("feature_set", "minute", "valid", F.col("cum_valid").cast("long").alias("cum_valid"))
 
 
