@@ -25,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewright.session import ensure_checkpoint_dir
+
 BLOCK = "_blk"
 # Fixed block widths (seconds) for time-ordered scans whose rows per step are bounded.
 HOUR_S = 3600
@@ -66,6 +68,12 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     if width:
         return df.withColumn(BLOCK, F.coalesce(F.floor(value / F.lit(float(width))), F.lit(0)).cast("long"))
     n = _num_blocks(df, num_blocks)
+    if n > 1:
+        # Callers pass aggregated tables here; checkpointing them to the shared checkpoint folder lets
+        # the bounds pass and the scan read one materialised copy instead of recomputing the input.
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        value = _numeric(F.col(lead) if isinstance(lead, str) else lead, dtype)
     if n <= 1:
         return df.withColumn(BLOCK, F.lit(0))
     probs = [i / n for i in range(1, n)]
