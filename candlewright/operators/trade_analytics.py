@@ -48,6 +48,9 @@ def read_trades(ledger: DataFrame, settled_by: str = "pnl") -> DataFrame:
         kept = ledger.where(F.col("resolved_yes").isNotNull())
     else:
         raise ValueError(f"settled_by must be 'pnl' or 'outcome', not {settled_by!r}")
+    # Rows sharing a trade id are copies, so deduplicating after the filters gives the same rows
+    # while letting the filters reach the Parquet scan.
+    kept = kept.dropDuplicates(["trade_id"])
     won = F.when(F.col("resolved_yes").isNull(), F.lit(None).cast("boolean")).otherwise(
         (F.upper(F.col("side")) == "YES") == F.col("resolved_yes"))
     return kept.withColumn("strategy", strategy_tag()).withColumn("won", won)
@@ -57,7 +60,19 @@ def filter_trades(trades: DataFrame, min_edge: float = 0.01, max_edge: float = 0
                   min_time: int = 100, max_time: int = 285, min_price: float = 0.40,
                   max_price: float = 0.97, side: str | None = None, cutoff=None,
                   require_move: bool = True) -> DataFrame:
-    """Trades inside inclusive edge, time and price ranges; a NULL tested value fails."""
+    """Trades inside inclusive edge, time and price ranges; a NULL tested value fails.
+
+    Works on raw ledger rows as well as on settled trades, so it can run before
+    deduplication and be pushed down to the scan.
+    """
+    return trades.where(trade_filter(min_edge, max_edge, min_time, max_time, min_price, max_price, side, cutoff,
+                                     require_move))
+
+
+def trade_filter(min_edge: float = 0.01, max_edge: float = 0.15, min_time: int = 100, max_time: int = 285,
+                 min_price: float = 0.40, max_price: float = 0.97, side: str | None = None, cutoff=None,
+                 require_move: bool = True) -> Column:
+    """The preset trade filter as a column predicate (NULL tested values fail)."""
     cond = (F.col("edge").between(min_edge, max_edge)
             & F.col("time_remaining").between(min_time, max_time)
             & F.col("yes_price").between(min_price, max_price))
@@ -67,7 +82,8 @@ def filter_trades(trades: DataFrame, min_edge: float = 0.01, max_edge: float = 0
         cond = cond & (F.col("side") == side)
     if cutoff is not None:
         cond = cond & (F.col("opened_at") >= F.lit(cutoff).cast("timestamp"))
-    return trades.where(F.coalesce(cond, F.lit(False)))
+    # A plain conjunction: WHERE drops rows where it is NULL, and Parquet can take it as pushed filters.
+    return cond
 
 
 def trade_summary(trades: DataFrame, by: str = "strategy") -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.operators import trade_analytics as TA
-from candlewright.sources.tables import LEDGER_COLUMNS, trade_ledger
+from candlewright.sources.tables import LEDGER_COLUMNS, read_table, trade_ledger
 
 
 def settled_trades(spark: SparkSession, data_dir: str, settled_by: str = "pnl") -> DataFrame:
-    return TA.read_trades(trade_ledger(spark, data_dir), settled_by)
+    """Settled trades of the stored ledger, filtered at the scan and deduplicated by trade id."""
+    needed = F.col("pnl").isNotNull() if settled_by == "pnl" else F.col("resolved_yes").isNotNull()
+    return TA.read_trades(read_table(spark, data_dir, "trade_ledger", where=needed), settled_by)
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,9 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled trades inside the preset edge, time and price ranges with a non-zero spot move."""
-    return TA.filter_trades(settled_trades(spark, data_dir)).select(
+    preset = TA.trade_filter() & F.col("pnl").isNotNull()
+    raw = TA.filter_trades(read_table(spark, data_dir, "trade_ledger", where=preset))
+    return TA.read_trades(raw).select(
         "trade_id", "strategy", "market_id", "opened_at", "side", "edge", "time_remaining", "yes_price", "pnl")
 
 

@@ -58,9 +58,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, clean: bool = True) -> DataFrame:
-    """Read one stored table; with ``clean`` float columns become NaN-free doubles."""
+def read_table(spark: SparkSession, data_dir: str, name: str, clean: bool = True, where=None) -> DataFrame:
+    """Read one stored table; with ``clean`` float columns become NaN-free doubles.
+
+    ``where`` is applied to the stored values before cleaning, so it reaches the
+    Parquet scan as a pushed filter; callers still filter the cleaned values.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
+    if where is not None:
+        df = df.where(where)
     return clean_doubles(df) if clean else df
 
 
