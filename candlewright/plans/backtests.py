@@ -168,6 +168,41 @@ def trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.archivable_trades(trade_ledger(spark, data_dir), resolutions(spark, data_dir))
 
 
+def write_trade_archive(archive: DataFrame, path: str) -> None:
+    """Write archived trades partitioned by strategy_id and date, replacing only the partitions written.
+
+    Dynamic partition overwrite swaps whole partitions through the output
+    committer, so rerunning over the same input gives the same archive with no
+    row twice; a NULL strategy_id goes to its own default partition.
+    """
+    spark = archive.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (archive.repartition("strategy_id", "date").sortWithinPartitions("opened_at", "trade_id")
+                .write.mode("overwrite").partitionBy("strategy_id", "date").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def upsert_outcomes(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """Merge a batch of outcome records into the outcome table under ``table_path``; return merged outcomes.
+
+    Each upsert writes a new numbered version of the record log (a table is
+    never overwritten while it is read) and returns one outcome per
+    (market_id, candle_ts) from it.
+    """
+    import os
+    versions = []
+    if os.path.isdir(table_path):
+        versions = sorted(int(n.split("=")[1]) for n in os.listdir(table_path) if n.startswith("version="))
+    existing = spark.read.parquet(os.path.join(table_path, f"version={versions[-1]}")) if versions else None
+    merged_log = L.outcome_log_upsert(existing, batch)
+    target = os.path.join(table_path, f"version={(versions[-1] + 1) if versions else 0}")
+    merged_log.write.mode("error").parquet(target)
+    return L.merge_outcome_records(spark.read.parquet(target), copies="copies")
+
+
 def open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades still open at the ledger's latest trade time, per strategy and market."""
     return L.open_positions(trade_ledger(spark, data_dir))

@@ -28,3 +28,32 @@ def test_backtest_job_runs(spark, name):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = getattr(BT, name)(spark, data_dir).collect()
     assert rows is not None
+
+
+def test_trade_archive_rerun_is_idempotent(spark, tmp_path):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    archive = BT.trade_archive(spark, d)
+    out = str(tmp_path / "archive")
+    BT.write_trade_archive(archive, out)
+    BT.write_trade_archive(archive, out)
+    back = spark.read.parquet(out)
+    assert back.count() == archive.count()
+    assert back.select("trade_id").distinct().count() == back.count()
+
+
+def test_outcome_upsert_ignores_repeats_and_order(spark, tmp_path):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    records = spark.read.parquet(os.path.join(d, "resolutions.parquet"))
+    first, second = records.randomSplit([0.5, 0.5], seed=7)
+    a = str(tmp_path / "a")
+    BT.upsert_outcomes(spark, first, a)
+    BT.upsert_outcomes(spark, second, a)
+    merged = BT.upsert_outcomes(spark, second, a)
+    b = str(tmp_path / "b")
+    once = BT.upsert_outcomes(spark, records, b)
+    cols = ["market_id", "candle_ts", "resolved_yes_gamma", "resolved_yes_binance", "resolved_at", "settle_yes"]
+    assert sorted(map(tuple, merged.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, once.select(*cols).collect()), key=repr)
+    direct = BT.resolution_log_merge(spark, d).select(*cols)
+    assert sorted(map(tuple, once.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, direct.collect()), key=repr)
