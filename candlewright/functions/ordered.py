@@ -88,6 +88,17 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return blocked.withColumn(BLOCK, F.col("_lead_b").cast("int")).drop("_lead_v", "_lead_b")
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on keys and the block id, treating NULL keys as equal to each other."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in [*keys, BLOCK]],
+                           *[c for c in right.columns if c not in (*keys, BLOCK)])
+    cond = None
+    for k in [*keys, BLOCK]:
+        term = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in [*keys, BLOCK]])
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, position: str | None = None,
                    num_blocks: int | None = None, block_width: float | None = None) -> DataFrame:
@@ -95,7 +106,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
     ``sums`` maps output names to value expressions; NULL values count as 0.
     ``order`` must be a total order within a key (add tie-breakers) for the
-    result to be deterministic.  Keys must be non-null.
+    result to be deterministic.  A NULL key is a key of its own.
     """
     sums = dict(sums or {})
     if position:
@@ -113,7 +124,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*keys, BLOCK, *[
         F.coalesce(F.sum(f"_tot_{n}").over(carry_w), F.lit(0)).alias(f"_off_{n}") for n in sums])
-    out = local.join(offsets, on=[*keys, BLOCK], how="inner")
+    out = _join_on_keys(local, offsets, keys)
     for n in sums:
         out = out.withColumn(n, F.col(f"_loc_{n}") + F.col(f"_off_{n}"))
     drop = [BLOCK] + [f"_{p}_{n}" for n in sums for p in ("v", "loc", "off")]
@@ -140,7 +151,7 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = block_last.select(*keys, BLOCK, *[
         F.last(f"_bl_{out}", ignorenulls=True).over(carry_w).alias(f"_in_{out}") for out in columns])
-    out_df = local.join(carry, on=[*keys, BLOCK], how="inner")
+    out_df = _join_on_keys(local, carry, keys)
     for out in columns:
         out_df = out_df.withColumn(out, F.coalesce(F.col(f"_loc_{out}"), F.col(f"_in_{out}")))
     return out_df.drop(BLOCK, *[f"_loc_{o}" for o in columns], *[f"_in_{o}" for o in columns])

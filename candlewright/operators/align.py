@@ -32,6 +32,16 @@ def spot_instrument(exchange: str, underlying: Column) -> Column:
     return F.concat(underlying, F.lit(suffix))
 
 
+def assign_candle(df: DataFrame, ts: str = "datetime", interval_s: int = 300, prefix: str | None = None) -> DataFrame:
+    """Window start ``t - t % interval`` (epoch seconds) of each row, its end, and the slug ``{prefix}-{start}``."""
+    secs = F.floor(epoch_seconds(ts)).cast("long")
+    start = secs - F.pmod(secs, F.lit(interval_s))
+    out = df.withColumn("candle_ts", start).withColumn("candle_end", start + F.lit(interval_s))
+    if prefix is not None:
+        out = out.withColumn("slug", F.concat_ws("-", F.lit(prefix), F.col("candle_ts").cast("string")))
+    return out
+
+
 def market_windows(markets: DataFrame) -> DataFrame:
     """Markets with their underlying and window [candle_ts, candle_ts + interval_s)."""
     return markets.select("market_id", "series", "candle_ts", series_interval(F.col("series")).alias("interval_s"),

@@ -162,6 +162,25 @@ def candle_summary(candles: DataFrame) -> DataFrame:
         "worst_pnl", "best_pnl", "mean_trades")
 
 
+def cumulative_pnl_by(trades: DataFrame, grain: str = "trade", by_side: bool = False) -> DataFrame:
+    """Running P&L per strategy (and side) per trade, or per market in order of its first trade.
+
+    With ``grain='candle'`` trades are first summed per market, then the
+    markets are accumulated in (first_trade, market_id) order.
+    """
+    keys = ["strategy"] + (["side_u"] if by_side else [])
+    rows = trades.withColumn("side_u", F.upper("side")) if by_side else trades
+    if grain == "trade":
+        base = rows.select(*keys, "trade_id", "opened_at", "pnl")
+        order = ["opened_at", "trade_id"]
+    elif grain == "candle":
+        base = rows.groupBy(*keys, "market_id").agg(F.min("opened_at").alias("opened_at"), F.sum("pnl").alias("pnl"))
+        order = ["opened_at", "market_id"]
+    else:
+        raise ValueError("grain must be 'trade' or 'candle'")
+    return running_totals(base, keys, order, sums={"cum_pnl": F.col("pnl")}, position="n", block_width=HOUR_S)
+
+
 def cumulative_pnl(trades: DataFrame) -> DataFrame:
     """Running P&L per strategy in (opened_at, trade_id) order, with the 1-based trade number."""
     base = trades.select("strategy", "trade_id", "opened_at", "pnl")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -113,12 +114,13 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "brier double, accuracy double")
 
 
-def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit every ML strategy, evaluate it on its holdout and return one model_runs record per fit.
 
     ``trained_at`` is the latest tick time of the training rows, so a rerun
     over the same data gives the same records.  Use :func:`append_model_runs`
-    to add them to the run table.
+    to add them to the run table.  With ``model_dir`` each fitted pipeline is
+    saved under ``model_dir/<model_id>``.
     """
     records = []
     for cfg, fit, rows in fit_all(spark, data_dir):
@@ -136,7 +138,10 @@ def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         model_config = json.dumps({"id": cfg["config_id"], "algorithm": cfg["algorithm"],
                                    "features": list(cfg["features"]), "params": M.params_of(cfg["params_json"])},
                                   sort_keys=True)
-        records.append((f"{cfg['config_id']}_{trained_at:%Y%m%d_%H%M%S_%f}", cfg["config_id"], cfg["algorithm"],
+        model_id = f"{cfg['config_id']}_{trained_at:%Y%m%d_%H%M%S_%f}"
+        if model_dir is not None:
+            fit["model"].write().overwrite().save(os.path.join(model_dir, model_id))
+        records.append((model_id, cfg["config_id"], cfg["algorithm"],
                         trained_at, list(cfg["features"]), fit["rows"], test.count(), metrics, importance,
                         model_config))
     return spark.createDataFrame(records, "model_id string, config_id string, algorithm string, trained_at timestamp, "

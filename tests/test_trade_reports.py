@@ -36,3 +36,29 @@ def test_report_matches_sql(spark, job, sql, folder):
     import os
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_cumulative_pnl_candle_grain_ends_at_total(spark):
+    import os
+    from pyspark.sql import functions as F
+    from candlewright.operators import trade_analytics as TA
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    trades = R.settled_trades(spark, d)
+    totals = {r["strategy"]: r["p"] for r in trades.groupBy("strategy").agg(F.sum("pnl").alias("p")).collect()}
+    by_candle = TA.cumulative_pnl_by(trades, grain="candle")
+    last = {r["strategy"]: r["cum_pnl"] for r in by_candle.groupBy("strategy").agg(
+        F.max_by("cum_pnl", "n").alias("cum_pnl")).collect()}
+    assert last.keys() == totals.keys()
+    for k in totals:
+        assert last[k] == pytest.approx(totals[k])
+    sides = TA.cumulative_pnl_by(trades, by_side=True)
+    assert sides.count() == trades.count()
+
+
+def test_assign_candle(spark):
+    import datetime as dt
+    from candlewright.operators.align import assign_candle
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 0, 7, 31),)], "datetime timestamp")
+    r = assign_candle(df, prefix="btc-updown-5m").collect()[0]
+    assert r["candle_ts"] % 300 == 0 and r["candle_end"] - r["candle_ts"] == 300
+    assert r["slug"] == f"btc-updown-5m-{r['candle_ts']}"
