@@ -257,3 +257,30 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(stopped, F.col("_stop_pnl")).otherwise(F.col("pnl")).alias("pnl"),
         F.when(stopped, F.lit("stop_loss")).otherwise(F.col("exit_reason")).alias("exit_reason"),
         F.when(stopped, F.col("_stop_px")).otherwise(F.lit(None).cast("double")).alias("exit_price"))
+
+
+# --- Reference SQL over the stored tables ------------------------------------------------
+
+FEATURE_IMPORTANCE_SQL = """WITH e AS (
+    SELECT model_id, config_id, algorithm, unnest(map_keys(feature_importance)) AS feature,
+           unnest(map_values(feature_importance)) AS importance
+    FROM model_runs)
+SELECT model_id, config_id, algorithm, feature, importance,
+       row_number() OVER (PARTITION BY model_id ORDER BY abs(importance) DESC, feature ASC)::INT AS rank
+FROM e"""
+
+MODEL_CATALOG_SQL = """WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY config_id ORDER BY trained_at DESC, model_id DESC) AS rn,
+           count(*) OVER (PARTITION BY config_id) AS n_runs FROM model_runs),
+latest AS (SELECT * FROM r WHERE rn = 1),
+ids AS (SELECT config_id FROM strategy_configs UNION SELECT config_id FROM model_runs)
+SELECT ids.config_id, latest.model_id AS latest_model_id, latest.trained_at AS latest_trained_at,
+  CASE WHEN latest.model_id IS NULL THEN NULL WHEN c.config_id IS NULL THEN false
+       ELSE latest.feature_names = c.features END AS usable,
+  coalesce(latest.n_runs, 0) AS n_runs, latest.metrics['auc'] AS latest_auc
+FROM ids LEFT JOIN latest USING (config_id) LEFT JOIN strategy_configs c USING (config_id)"""
+
+MODEL_HISTORY_SQL = """SELECT model_id, trained_at, training_rows, test_rows, metrics['auc'] AS auc,
+  metrics['brier'] AS brier, metrics['accuracy'] AS accuracy,
+  row_number() OVER (PARTITION BY config_id ORDER BY trained_at DESC, model_id DESC)::INT AS recency
+FROM model_runs"""

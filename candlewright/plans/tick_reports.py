@@ -345,3 +345,103 @@ _HISTORY_COLS = ["market_id", "datetime"] + [f"CASE WHEN isnan({c}) THEN NULL EL
 HISTORY_CTE = ("u AS (SELECT *, false AS is_legacy FROM candle_ticks UNION ALL BY NAME "
                "SELECT * EXCLUDE (btc_usd), btc_usd AS btc_binance, true AS is_legacy FROM legacy_ticks), "
                "h AS (SELECT DISTINCT " + ", ".join(_HISTORY_COLS) + ", is_legacy FROM u)")
+
+NEXT_CANDLE_SNAPSHOT_SQL = f"""WITH {TICKS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY datetime DESC, yes_price DESC NULLS LAST,
+        btc_binance DESC NULLS LAST, no_price DESC NULLS LAST, btc_coinbase DESC NULLS LAST,
+        btc_kraken DESC NULLS LAST) AS rn FROM t),
+s AS (SELECT market_id, max({{'o': datetime, 'v': btc_binance}}) FILTER (WHERE btc_binance IS NOT NULL).v AS spot
+      FROM t GROUP BY market_id)
+SELECT r.market_id, r.datetime, coalesce(r.yes_price, 0.5) AS yes_price, coalesce(r.no_price, 0.5) AS no_price,
+       coalesce(s.spot, 0.0) AS btc_binance, 300 AS time_remaining, 0.0 AS pct_change_binance, 0.0 AS ema9_dist,
+       0.0 AS ema20_dist, 0.0 AS ema34_dist, 0.0 AS prev_body_pct, 1.0 AS prev_rel_volume
+FROM r JOIN s USING (market_id) WHERE rn = 1"""
+
+CANDLE_CONSTANTS_SQL = f"""WITH {TICKS_CTE}, o AS ({CANDLE_OPENS_SQL.split(chr(10), 1)[1]}),
+c AS (SELECT market_id,
+  min({{'o': datetime, 'v': above_ema9::INT}}) FILTER (WHERE above_ema9 IS NOT NULL).v::DOUBLE AS above_ema9,
+  min({{'o': datetime, 'v': above_ema20::INT}}) FILTER (WHERE above_ema20 IS NOT NULL).v::DOUBLE AS above_ema20,
+  min({{'o': datetime, 'v': above_ema34::INT}}) FILTER (WHERE above_ema34 IS NOT NULL).v::DOUBLE AS above_ema34,
+  min({{'o': datetime, 'v': above_all_emas::INT}}) FILTER (WHERE above_all_emas IS NOT NULL).v::DOUBLE AS above_all_emas,
+  min({{'o': datetime, 'v': below_all_emas::INT}}) FILTER (WHERE below_all_emas IS NOT NULL).v::DOUBLE AS below_all_emas,
+  min({{'o': datetime, 'v': prev_green::INT}}) FILTER (WHERE prev_green IS NOT NULL).v::DOUBLE AS prev_green,
+  min({{'o': datetime, 'v': ema9_value}}) FILTER (WHERE ema9_value IS NOT NULL).v AS ema9_value,
+  min({{'o': datetime, 'v': ema20_value}}) FILTER (WHERE ema20_value IS NOT NULL).v AS ema20_value,
+  min({{'o': datetime, 'v': ema34_value}}) FILTER (WHERE ema34_value IS NOT NULL).v AS ema34_value,
+  min({{'o': datetime, 'v': prev_body_pct}}) FILTER (WHERE prev_body_pct IS NOT NULL).v AS prev_body_pct,
+  min({{'o': datetime, 'v': prev_wick_ratio}}) FILTER (WHERE prev_wick_ratio IS NOT NULL).v AS prev_wick_ratio,
+  min({{'o': datetime, 'v': prev_rel_volume}}) FILTER (WHERE prev_rel_volume IS NOT NULL).v AS prev_rel_volume
+  FROM t GROUP BY market_id)
+SELECT c.*,
+  CASE WHEN o.open_binance <> 0 THEN (o.open_binance - c.ema9_value) / o.open_binance END AS ema9_dist,
+  CASE WHEN o.open_binance <> 0 THEN (o.open_binance - c.ema20_value) / o.open_binance END AS ema20_dist,
+  CASE WHEN o.open_binance <> 0 THEN (o.open_binance - c.ema34_value) / o.open_binance END AS ema34_dist
+FROM c LEFT JOIN o USING (market_id)"""
+
+
+def _z(expr: str) -> str:
+    return f"coalesce(CASE WHEN isnan(({expr})::DOUBLE) OR isinf(({expr})::DOUBLE) THEN NULL ELSE ({expr})::DOUBLE END, 0.0)"
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CASE WHEN {den} <> 0 THEN ({num}) / {den} END"
+
+
+SERVING_FEATURES_SQL = f"""WITH {TICKS_CTE}
+SELECT market_id, datetime, (300 - (floor(epoch_us(datetime) / 1e6)::BIGINT % 300))::INT AS time_remaining,
+  {_z('yes_price')} AS yes_price, {_z('no_price')} AS no_price, {_z('yes_price + no_price - 1')} AS spread,
+  {_z(_ratio('btc_binance - open_btc_binance', 'open_btc_binance'))} AS pct_change_binance,
+  {_z(_ratio('btc_coinbase - open_btc_coinbase', 'open_btc_coinbase'))} AS pct_change_coinbase,
+  {_z(_ratio('btc_kraken - open_btc_kraken', 'open_btc_kraken'))} AS pct_change_kraken,
+  {_z('above_ema9::INT')} AS above_ema9, {_z('above_ema20::INT')} AS above_ema20,
+  {_z('above_ema34::INT')} AS above_ema34, {_z('above_all_emas::INT')} AS above_all_emas,
+  {_z('below_all_emas::INT')} AS below_all_emas,
+  {_z('ema9_value')} AS ema9_value, {_z('ema20_value')} AS ema20_value, {_z('ema34_value')} AS ema34_value,
+  {_z(_ratio('open_btc_binance - ema9_value', 'open_btc_binance'))} AS ema9_dist,
+  {_z(_ratio('open_btc_binance - ema20_value', 'open_btc_binance'))} AS ema20_dist,
+  {_z(_ratio('open_btc_binance - ema34_value', 'open_btc_binance'))} AS ema34_dist,
+  {_z('prev_body_pct')} AS prev_body_pct, {_z('prev_wick_ratio')} AS prev_wick_ratio,
+  coalesce(prev_rel_volume, 1.0) AS prev_rel_volume, {_z('prev_green::INT')} AS prev_green
+FROM t WHERE yes_price IS NOT NULL AND no_price IS NOT NULL"""
+
+OPENING_PROFILE_SQL = f"""WITH {TICKS_CTE},
+p AS (SELECT *, yes_price + no_price - 1 AS spread,
+        (row_number() OVER (PARTITION BY market_id ORDER BY datetime, yes_price NULLS FIRST, no_price NULLS FIRST,
+          btc_binance NULLS FIRST, btc_coinbase NULLS FIRST, btc_kraken NULLS FIRST) - 1)::INT AS position FROM t)
+SELECT position, count(*) AS rows, avg(yes_price) AS yes_mean,
+  CASE WHEN count(yes_price) >= 2 THEN stddev_samp(yes_price) END AS yes_std,
+  quantile_cont(yes_price, 0.5) AS yes_median, quantile_cont(yes_price, 0.25) AS yes_q25,
+  quantile_cont(yes_price, 0.75) AS yes_q75, avg(no_price) AS no_mean, avg(spread) AS spread_mean,
+  CASE WHEN count(spread) >= 2 THEN stddev_samp(spread) END AS spread_std,
+  avg(CASE WHEN yes_price IS NOT NULL THEN 1.0 ELSE 0.0 END) AS availability
+FROM p WHERE position < 20 GROUP BY position"""
+
+NULL_PROFILE_SQL = """WITH c AS (SELECT count(*) AS n,
+""" + ",\n".join(
+    [f"  count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS \"{c}\"" for c in _FLOATS]
+    + [f"  count(*) FILTER (WHERE {c} IS NULL) AS \"{c}\"" for c in ["market_id", "datetime"] + _BOOLS]) + """
+  FROM candle_ticks),
+l AS (UNPIVOT c ON COLUMNS(* EXCLUDE (n)) INTO NAME "column" VALUE nulls)
+SELECT "column", nulls, n - nulls AS non_null, 100.0 * nulls / n AS null_pct, 100.0 - 100.0 * nulls / n AS non_null_pct
+FROM l"""
+
+TICK_HISTORY_LOAD_SQL = f"""WITH {HISTORY_CTE}
+SELECT * FROM h"""
+
+RESOLVE_LABELS_SQL = f"""WITH {HISTORY_CTE},
+lg AS (SELECT * FROM h WHERE is_legacy),
+f AS (SELECT market_id, min(datetime) FILTER (WHERE btc_binance IS NOT NULL) AS t0,
+        min({{'o': datetime, 'v': btc_binance}}) FILTER (WHERE btc_binance IS NOT NULL).v AS s0,
+        max({{'o': datetime, 'v': btc_binance}}) FILTER (WHERE btc_binance IS NOT NULL).v AS s1
+      FROM lg GROUP BY market_id),
+sp AS (SELECT f.market_id, CASE WHEN count(*) >= 2 THEN any_value(f.s1) > any_value(f.s0) END AS spot
+       FROM f JOIN lg ON lg.market_id = f.market_id AND lg.datetime >= f.t0 GROUP BY f.market_id),
+m AS (SELECT market_id,
+        min({{'o': datetime, 'v': resolved_yes_gamma}}) FILTER (WHERE resolved_yes_gamma IS NOT NULL).v AS venue,
+        min({{'o': datetime, 'v': resolved_yes_binance}}) FILTER (WHERE resolved_yes_binance IS NOT NULL).v AS bar,
+        max({{'o': datetime, 'v': yes_price}}) FILTER (WHERE yes_price IS NOT NULL).v AS last_yes
+      FROM h GROUP BY market_id)
+SELECT market_id, coalesce(venue, bar, spot, last_yes >= 0.5)::INT AS label,
+  CASE WHEN venue IS NOT NULL THEN 'venue' WHEN bar IS NOT NULL THEN 'bar' WHEN spot IS NOT NULL THEN 'spot'
+       WHEN last_yes IS NOT NULL THEN 'price' END AS label_source
+FROM m LEFT JOIN sp USING (market_id) WHERE coalesce(venue, bar, spot, last_yes >= 0.5) IS NOT NULL"""

@@ -348,3 +348,19 @@ UNION ALL
 SELECT 'total' AS level, NULL AS market_id, NULL AS strategy, count(*) AS trades,
        count(*) FILTER (WHERE pnl > 0) AS wins, sum(pnl) AS pnl, 100 * sum(pnl) / nullif(sum(stake), 0) AS roi
 FROM rows"""
+
+EVALUATE_FORECASTS_SQL = """WITH r AS (
+    SELECT coalesce(strategy_id, 'unknown') AS strategy, predicted_prob AS p, resolved_yes::INT AS y
+    FROM (SELECT DISTINCT * FROM trade_ledger) WHERE predicted_prob IS NOT NULL AND resolved_yes IS NOT NULL),
+g AS (SELECT strategy, p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+      FROM r GROUP BY strategy, p),
+c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY strategy ORDER BY p
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g),
+a AS (SELECT strategy, sum(pos * (below + 0.5 * neg)) AS won, sum(pos) AS npos, sum(neg) AS nneg
+      FROM c GROUP BY strategy),
+basic AS (SELECT strategy, count(*) AS n, avg((p - y) * (p - y)) AS brier,
+                 avg(CASE WHEN (p > 0.5)::INT = y THEN 1.0 ELSE 0.0 END) AS accuracy FROM r GROUP BY strategy)
+SELECT basic.strategy, n,
+       round(CASE WHEN npos > 0 AND nneg > 0 THEN won / (npos * nneg) END, 4) AS auc,
+       round(brier, 4) AS brier, round(accuracy, 4) AS accuracy
+FROM basic JOIN a USING (strategy)"""

@@ -37,3 +37,19 @@ def test_tick_job_runs(spark, name):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(T, name)(spark, data_dir)
     assert df.count() >= 0
+
+
+MORE = [
+    (T.next_candle_snapshot, T.NEXT_CANDLE_SNAPSHOT_SQL),
+    (T.candle_constants, T.CANDLE_CONSTANTS_SQL),
+    (T.serving_features, T.SERVING_FEATURES_SQL),
+    (T.opening_profile, T.OPENING_PROFILE_SQL),
+    (T.null_profile, T.NULL_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_tick_reports_match_sql(spark, job, sql, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
