@@ -71,19 +71,46 @@ def _score(cfg, fit: dict, rows: DataFrame) -> DataFrame:
     return M.score_pipeline(rows, fit["model"], features)
 
 
+# Fitted models of this process, reused while the session and the input files are unchanged.
+_FIT_CACHE: dict = {}
+_INPUT_TABLES = ["candle_ticks", "legacy_ticks", "resolutions", "strategy_configs"]
+
+
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Session id plus size and modification time of every input file (cheap listing, no data read)."""
+    stamp = []
+    for name in _INPUT_TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        paths = [path] if os.path.isfile(path) else (
+            [os.path.join(r, f) for r, _, fs in os.walk(path) for f in fs] if os.path.isdir(path) else [])
+        for fp in sorted(paths):
+            st = os.stat(fp)
+            stamp.append((fp, st.st_size, st.st_mtime_ns))
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
+
+
 def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None):
-    """Fit every accepted ML config on its training rows; yields (config, fit, split rows of the config)."""
+    """Fit every accepted ML config on its training rows; yields (config, fit, split rows of the config).
+
+    Fits are cached per session, config and input-file fingerprint, so the
+    scoring, backtest and training-run jobs of one session fit each strategy once.
+    """
     split = split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = {r[0] for r in split.select("config_id").distinct().collect()}
+    fingerprint = _inputs_fingerprint(spark, data_dir)
     try:
         for cfg in _ml_configs(spark, data_dir, algorithm):
             if cfg["config_id"] not in accepted:
                 continue
             rows = split.where(F.col("config_id") == cfg["config_id"])
-            try:
-                fit = _fit(cfg, rows.where(F.col("role") == "train"))
-            except Exception:  # one failed fit must not stop the other strategies
-                continue
+            key = (fingerprint, cfg["config_id"], cfg["params_json"], tuple(cfg["features"]))
+            fit = _FIT_CACHE.get(key)
+            if fit is None:
+                try:
+                    fit = _fit(cfg, rows.where(F.col("role") == "train"))
+                except Exception:  # one failed fit must not stop the other strategies
+                    continue
+                _FIT_CACHE[key] = fit
             yield cfg, fit, rows
     finally:
         split.unpersist()
