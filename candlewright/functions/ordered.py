@@ -88,8 +88,10 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return blocked.withColumn(BLOCK, F.col("_lead_b").cast("int")).drop("_lead_v", "_lead_b")
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on keys and the block id, treating NULL keys as equal to each other."""
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Inner join on keys and the block id; with ``null_safe`` NULL keys match each other."""
+    if not null_safe:
+        return left.join(right, on=[*keys, BLOCK], how="inner")
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in [*keys, BLOCK]],
                            *[c for c in right.columns if c not in (*keys, BLOCK)])
     cond = None
@@ -101,12 +103,14 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, position: str | None = None,
-                   num_blocks: int | None = None, block_width: float | None = None) -> DataFrame:
+                   num_blocks: int | None = None, block_width: float | None = None,
+                   null_safe_keys: bool = False) -> DataFrame:
     """Add running sums (and a 1-based position) within each key in the given order.
 
     ``sums`` maps output names to value expressions; NULL values count as 0.
     ``order`` must be a total order within a key (add tie-breakers) for the
-    result to be deterministic.  A NULL key is a key of its own.
+    result to be deterministic.  Keys must be non-null unless ``null_safe_keys``
+    is set, which makes a NULL key a key of its own (at the cost of a null-safe join).
     """
     sums = dict(sums or {})
     if position:
@@ -124,7 +128,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*keys, BLOCK, *[
         F.coalesce(F.sum(f"_tot_{n}").over(carry_w), F.lit(0)).alias(f"_off_{n}") for n in sums])
-    out = _join_on_keys(local, offsets, keys)
+    out = _join_on_keys(local, offsets, keys, null_safe_keys)
     for n in sums:
         out = out.withColumn(n, F.col(f"_loc_{n}") + F.col(f"_off_{n}"))
     drop = [BLOCK] + [f"_{p}_{n}" for n in sums for p in ("v", "loc", "off")]

@@ -178,7 +178,8 @@ def cumulative_pnl_by(trades: DataFrame, grain: str = "trade", by_side: bool = F
         order = ["opened_at", "market_id"]
     else:
         raise ValueError("grain must be 'trade' or 'candle'")
-    return running_totals(base, keys, order, sums={"cum_pnl": F.col("pnl")}, position="n", block_width=HOUR_S)
+    return running_totals(base, keys, order, sums={"cum_pnl": F.col("pnl")}, position="n", block_width=HOUR_S,
+                          null_safe_keys=by_side)
 
 
 def cumulative_pnl(trades: DataFrame) -> DataFrame:
