@@ -445,3 +445,16 @@ SELECT market_id, coalesce(venue, bar, spot, last_yes >= 0.5)::INT AS label,
   CASE WHEN venue IS NOT NULL THEN 'venue' WHEN bar IS NOT NULL THEN 'bar' WHEN spot IS NOT NULL THEN 'spot'
        WHEN last_yes IS NOT NULL THEN 'price' END AS label_source
 FROM m LEFT JOIN sp USING (market_id) WHERE coalesce(venue, bar, spot, last_yes >= 0.5) IS NOT NULL"""
+
+
+def _audit_sql(table: str, key: list[str]) -> str:
+    k = ", ".join(key)
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {table})) AS keys,
+  (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {table}) GROUP BY {k} HAVING count(*) > 1))
+    AS conflicting_keys"""
+
+
+DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(_audit_sql(name, key) for name, key in AUDIT_KEYS)

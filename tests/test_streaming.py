@@ -133,3 +133,9 @@ def test_signal_stream_trades_pass_their_rules(spark, tmp_path):
         assert r["min_edge"] <= t["edge"] <= r["max_edge"]
         assert r["min_price"] < t["yes_price"] < r["max_price"]
     assert len({t["trade_id"] for t in trades}) == len(trades)
+
+
+def test_latest_tick_stream_matches_sql(spark, tmp_path):
+    from tests.support import assert_same_rows, duck
+    d = folder("sf0.01")
+    assert_same_rows(ST.latest_tick_stream(spark, d, base=str(tmp_path)), duck(d), T.LATEST_TICK_SQL)

@@ -53,3 +53,9 @@ MORE = [
 def test_more_tick_reports_match_sql(spark, job, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duplicate_audit_matches_sql(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(T.duplicate_audit(spark, data_dir), duck(data_dir), T.DUPLICATE_AUDIT_SQL)
