@@ -6,10 +6,11 @@ that agree on a whole band of four values are candidates: at a similarity of 0.8
 about 40,000 agrees on none of the 20 bands. Candidates are linked only if their full sets
 reach the similarity.
 
-Groups of near copies can be large, so a bucket is never expanded into all its pairs. Two
-random members of each bucket are compared with the rest, the links found are merged into
-components, and only members of a bucket that are still in different components are compared
-with each other after that.
+Groups of near copies can be large, so a bucket is never expanded into all its pairs. Two members
+of each bucket are compared with the rest: a random one and the most typical one, which shares
+most of its other buckets with many documents, as the text that the copies were made from does.
+The links found are merged into components. Members outside their bucket's main component are
+then compared with each other and with all of that component.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm.staging import stored
-from candlewright.llm.words import byte_buffer, hash_words, ngram_hashes, row_blocks, word_spans
+from candlewright.llm.words import byte_buffer, distinct, hash_words, ngram_hashes, row_blocks, word_spans
 
 PERMUTATIONS = 40
 BAND_VALUES = 4
 _FACTORS = np.random.default_rng(41).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK_BYTES = 1 << 21
 _SHINGLES_AT_ONCE = 4096
+_BLOCK_SETS = 1000
 
 
 def shingle_sets(column: pa.Array, words: int):
@@ -44,7 +46,7 @@ def shingle_sets(column: pa.Array, words: int):
                 short = hashes[word_at[row]:word_at[row + 1]]
                 yield ngram_hashes(short, np.array([count]), int(count))[0]
             else:
-                yield np.unique(shingles[at[row]:at[row + 1]])
+                yield distinct(shingles[at[row]:at[row + 1]])
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -130,6 +132,62 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def linked_sets(own: np.ndarray, values: np.ndarray, owners: np.ndarray, sizes: np.ndarray,
+                similarity_pct: int) -> np.ndarray:
+    """Which sets are similar enough to ``own``, given all their shingles in order and whose each is."""
+    low, high = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+    hits = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+    common = np.bincount(owners[hits], minlength=len(sizes))
+    return np.flatnonzero(100 * common >= similarity_pct * (sizes + len(own) - common))
+
+
+def links_between_components(apart: DataFrame, roots: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Links (a, b) of documents outside a component with its members and with each other.
+
+    ``apart`` has doc, its own root and the component ``main`` that shares a bucket with it. One
+    link into each other component is enough. Both sides are dealt to blocks of about
+    ``_BLOCK_SETS`` sets, and two blocks are compared through an index of their shingles, so
+    pairs of documents are never rows.
+    """
+    targets = apart.select("main").distinct()
+    nodes = roots.select(F.col("node").alias("doc"), "root").unionByName(
+        targets.select(F.col("main").alias("doc"), F.col("main").alias("root")))
+    inside = (nodes.distinct().join(targets.withColumnRenamed("main", "root"), "root", "left_semi")
+              .select("doc", "root", F.col("root").alias("main")).unionByName(apart))
+    count = lambda side, name: side.groupBy("main").agg(F.ceil(F.count("*") / _BLOCK_SETS).alias(name))
+    many = stored(count(apart, "x_blocks").join(count(inside, "y_blocks"), "main"), "blocks")
+    place = lambda column: F.pmod(F.xxhash64("doc"), F.col(column))
+    every = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
+    left = apart.join(many, "main").select("doc", "root", "main", place("x_blocks").alias("x"),
+                                           every("y_blocks").alias("y"))
+    right = inside.join(many, "main").select("doc", "root", "main", every("x_blocks").alias("x"),
+                                             place("y_blocks").alias("y"))
+
+    def with_sets(side: DataFrame) -> DataFrame:
+        # New aliases, because both sides come from the same tables.
+        return side.join(sets.withColumnRenamed("doc_id", "doc"), "doc").select(
+            *[F.col(c).alias(c) for c in (*keys, "doc", "root", "shingles")]).groupBy(*keys)
+
+    keys = ["main", "x", "y"]
+
+    def compare(one: pa.Table, other: pa.Table) -> pa.Table:
+        found = []
+        if one.num_rows and other.num_rows:
+            held = [s.values.to_numpy() for s in other["shingles"]]
+            sizes, values = np.array([len(s) for s in held]), np.concatenate(held)
+            order = np.argsort(values)
+            values, owners = values[order], np.repeat(np.arange(len(held)), sizes)[order]
+            docs, groups = other["doc"].to_numpy(), other["root"].to_numpy()
+            for doc, root, own in zip(one["doc"].to_pylist(), one["root"].to_pylist(), one["shingles"]):
+                linked = linked_sets(own.values.to_numpy(), values, owners, sizes, similarity_pct)
+                partners = {groups[i]: docs[i] for i in linked if groups[i] != root}
+                found += [sorted((doc, int(partner))) for partner in partners.values()]
+        return pa.table({"a": pa.array([p[0] for p in found], pa.int64()),
+                         "b": pa.array([p[1] for p in found], pa.int64())})
+
+    return with_sets(left).cogroup(with_sets(right)).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity_pct: int = 80) -> DataFrame:
     """One row per document with its component of near duplicates.
 
@@ -145,33 +203,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_pct: int = 80) -
                      .agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands")),
                      "set-classes")
     member = classes.where("doc is not null").select("doc", "n", F.explode("bands").alias("bucket")).distinct()
-    shared = member.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.min(F.struct(F.xxhash64("doc", "bucket"), "doc")).getField("doc").alias("first"),
-        F.max(F.struct(F.xxhash64("doc", "bucket"), "doc")).getField("doc").alias("second")).where("members > 1")
+    shared = member.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     member = stored(member.join(shared, "bucket"), "buckets")
+    typical = member.groupBy("doc").agg(F.sum("members").alias("company"))
+    hubs = member.join(typical, "doc").groupBy("bucket").agg(
+        F.max(F.struct("company", "doc")).getField("doc").alias("first"),
+        F.min(F.struct(F.xxhash64("doc", "bucket"), "doc")).getField("doc").alias("second"))
     sets = stored(full_sets(docs.join(member.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                             words), "sets")
 
-    stars = (member.select("doc", F.explode(F.array("first", "second")).alias("hub")).where("doc <> hub")
+    stars = (member.join(hubs, "bucket").select("doc", F.explode(F.array("first", "second")).alias("hub")).where("doc <> hub")
              .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct())
     links = stored(confirmed(stars, sets, similarity_pct), "confirmed")
     roots = components(links)
 
-    placed = (member.where("members > 3").select("bucket", "doc", "n")
-              .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-              .withColumn("root", F.coalesce("root", "doc")))
-    placed = stored(placed, "placed")
+    placed = stored(member.where("members > 2").select("bucket", "doc", "n")
+                    .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+                    .withColumn("root", F.coalesce("root", "doc")), "placed")
     main = (placed.groupBy("bucket", "root").count().groupBy("bucket")
             .agg(F.max(F.struct("count", "root")).getField("root").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1"))
-    apart = placed.join(main, "bucket").where("root <> main").select(
-        "bucket", F.col("doc").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"), "main")
-    rest = (apart.join(placed, "bucket")
-            .where("root <> a_root and (root = main or a < doc)")
-            .where(f"100 * least(n, a_n) >= {similarity_pct} * greatest(n, a_n)")
-            .select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct())
-    late = stored(confirmed(rest, sets, similarity_pct), "confirmed")
+    apart = stored(placed.join(main, "bucket").where("root <> main"), "apart")
+    late = stored(links_between_components(apart.select("doc", "root", "main").distinct(), roots, sets,
+                                           similarity_pct), "confirmed")
     if not late.isEmpty():
         roots = components(links.unionByName(late))
 

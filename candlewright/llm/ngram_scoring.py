@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm.staging import stored
-from candlewright.llm.words import byte_buffer, hash_words, ngram_hashes, word_spans
+from candlewright.llm.words import byte_buffer, distinct, hash_words, ngram_hashes, word_spans
 
 ORDER, BACKOFF = 3, 0.4
-CHUNK_BYTES = 12 << 20
+#: Two of n distinct n-grams share a hash with odds of n / 2**56; each bit less saves disk.
+HASH_BITS = 56
+CHUNK_BYTES = 14 << 20
 BUCKET_BYTES = 24 << 20
 
 
@@ -38,19 +40,22 @@ def chunk_ngrams(column: pa.Array, order: int) -> tuple[list[tuple[np.ndarray, n
     data, bounds = byte_buffer(column)
     starts, ends, counts = word_spans(data, bounds)
     words = hash_words(data, starts, ends)
-    return [ngram_hashes(words, counts, n) for n in range(1, order + 1)], counts
+    grams = [ngram_hashes(words, counts, n) for n in range(1, order + 1)]
+    return [(hashes >> np.uint64(64 - HASH_BITS), sizes) for hashes, sizes in grams], counts
 
 
 def own_and_all(hashes: np.ndarray, sizes: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For every n-gram of every row: its count in all other rows."""
-    at = np.searchsorted(keys, hashes)
-    pair = at * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(pair, kind="stable")
-    ranked = pair[order]
-    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
-    own = np.empty(len(pair), np.int64)
-    own[order] = np.repeat(np.diff(np.append(first, len(pair))), np.diff(np.append(first, len(pair))))
-    return totals[at] - own
+    by_hash = np.argsort(hashes)
+    at = np.searchsorted(keys, hashes[by_hash])
+    pair = at * len(sizes) + np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_hash]
+    by_pair = np.argsort(pair)
+    pair = pair[by_pair]
+    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
+    own = np.diff(np.append(first, len(pair)))
+    out = np.empty(len(pair), np.int64)
+    out[by_hash[by_pair]] = totals[at[by_pair]] - np.repeat(own, own)
+    return out
 
 
 def backoff_sums(others: list[np.ndarray], counts: np.ndarray, backoff: float) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +105,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         grams, _ = chunk_ngrams(table["text"], order)
         rows = {"chunk": [], "bucket": [], "hashes": [], "counts": []}
         keys, counts = np.unique(np.concatenate([hashes for hashes, _ in grams]), return_counts=True)
-        edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits if bits else 0))
+        edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits))
         for bucket, (a, b) in enumerate(zip(edges, [*edges[1:], len(keys)])):
             if a < b:
                 rows["chunk"].append(table["chunk"][0].as_py())
@@ -121,7 +126,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams, counts = chunk_ngrams(texts["text"], order)
-        keys = np.unique(np.concatenate([hashes for hashes, _ in grams]))
+        keys = distinct(np.concatenate([hashes for hashes, _ in grams]))
         parts = [unplanes(x.as_py(), np.int64) for x in answers.sort_by("bucket")["totals"]]
         totals = np.concatenate([*parts, np.zeros(0, np.int64)])
         sums, divided = backoff_sums([own_and_all(*g, keys, totals) for g in grams], counts, backoff)
