@@ -10,11 +10,13 @@ within their length and look up their place in the plan.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
+from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,13 +25,15 @@ from candlewright.llm.staging import stored
 
 MAX_LEN = 2048
 RANK_BUCKETS = 256
-# How the byte-level tokenizer splits text into pieces that it encodes one by one.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_PIECES = 400_000
+# Contractions, letters and digits, other signs (U+001C to U+001F are among them), white space; a
+# space belongs to what follows it. The byte-level tokenizer never joins text across these borders.
+PIECE = (r"'(?:s|t|re|ve|m|ll|d)| ?[^\W_]+| ?(?:[^\w\s]|[_\x1c-\x1f])+"
+         r"|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+_CACHED_PIECES = 800_000
 
 
 class PieceIds(dict):
-    """Token ids of text pieces as little-endian 32-bit bytes, encoded on first use."""
+    """Token ids of text pieces as little-endian 32-bit bytes."""
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
@@ -38,10 +42,17 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = found = b"".join(i.to_bytes(4, "little") for i in ids)
-        return found
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode all pieces of the texts that aren't known yet, in one call."""
+        new = list(set().union(*texts).difference(self))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = array("I", found.ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def piece_ids(tokenizer_path: str) -> PieceIds:
+    """The pieces known to this Python process, which its later tasks use again."""
+    return PieceIds(tokenizer_path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_len: int = MAX_LEN, with_ids: bool = False) -> DataFrame:
@@ -55,12 +66,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_len: int = MAX_LEN, w
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
 
     def cut(batches):
-        find, known = regex.compile(PIECE).findall, PieceIds(tokenizer_path)
+        find, known = re.compile(PIECE).findall, piece_ids(tokenizer_path)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part, owners, rows = batch.slice(first, 512), [], []
-                for owner, text in enumerate(part.column(1).to_pylist()):
-                    ids = b"".join(map(known.__getitem__, find(text or ""))) + bytes(4)
+                texts = [find(text or "") for text in part.column(1).to_pylist()]
+                if len(known) > _CACHED_PIECES:
+                    known.clear()
+                known.learn(texts)
+                for owner, text in enumerate(texts):
+                    ids = b"".join(map(known.__getitem__, text)) + bytes(4)
                     length = len(ids) // 4
                     start, end = 0, (length - 1) % max_len + 1
                     piece = 0
@@ -69,8 +84,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_len: int = MAX_LEN, w
                         owners.append(owner)
                         rows.append((piece, start, end - start, zlib.crc32(own), own))
                         piece, start, end = piece + 1, end, end + max_len
-                    if len(known) > _CACHED_PIECES:
-                        known.clear()
                 values = list(zip(*rows))
                 arrays = [part.column(0).take(pa.array(owners, pa.int64()))]
                 arrays += [pa.array(v, t) for v, t in zip(values, columns.values())]
