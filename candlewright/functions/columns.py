@@ -67,9 +67,12 @@ def strategy_tag(c: str | Column = "strategy_id") -> Column:
 
 
 def win_payout(price: str | Column, stake: str | Column | None = None, fee: float = FEE) -> Column:
-    """Net P&L of a winning binary position bought at ``price``: fee charged on the gross payout."""
+    """Net P&L of a winning binary position bought at ``price``: fee charged on the gross payout.
+
+    NULL where the price is 0, which buys no defined number of shares.
+    """
     s = F.lit(STAKE) if stake is None else col_(stake)
-    return s * (F.lit(1.0) / col_(price)) * (F.lit(1.0) - F.lit(fee)) - s
+    return s * F.try_divide(F.lit(1.0), col_(price)) * (F.lit(1.0) - F.lit(fee)) - s
 
 
 def roi(pnl: str | Column, stake_sum: str | Column) -> Column:

@@ -22,6 +22,8 @@ from candlewright.sources.tables import distinct_ticks, resolutions, strategy_co
 PRICE_FIELDS = ["yes_price", "no_price", "btc_binance", "btc_coinbase", "btc_kraken",
                 "open_btc_binance", "open_btc_coinbase", "open_btc_kraken"]
 
+SIGNAL_COLUMNS = ["config_id", "market_id", "datetime", "time_remaining", "yes_price", "prob", "edge"]
+
 
 def lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick of the current and legacy files with the lookup's own time left, move and label."""
@@ -41,7 +43,7 @@ def lookup_probability(spark: SparkSession, data_dir: str, min_count: int = LK.M
     return scored.select("market_id", "datetime", "time_remaining", "pct_change", "n", "prob")
 
 
-def entry_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where a lookup strategy's edge, time left and price pass its entry rules.
 
     Each lookup config (a fixed dimension table, broadcast) is joined to every
@@ -61,13 +63,17 @@ def entry_signals(spark: SparkSession, data_dir: str) -> DataFrame:
                     .withColumn("edge", F.col("prob") - F.col("yes_price")))
     passed = priced.where(L.passes_entry_rules(F.col("edge"), F.col("time_remaining"), F.col("yes_price"),
                                                F.col("entry_rules")))
-    return passed.select("config_id", "market_id", "datetime", "time_remaining", "yes_price", "prob", "edge",
-                         "no_price")
+    return passed.select(*SIGNAL_COLUMNS, "no_price")
+
+
+def entry_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks at which a lookup strategy's entry rules pass, one row per strategy and tick."""
+    return priced_signals(spark, data_dir).select(*SIGNAL_COLUMNS)
 
 
 def open_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One YES trade of stake 1 per entry signal, with a deterministic id and empty outcome."""
-    return L.open_trades(entry_signals(spark, data_dir))
+    return L.open_trades(priced_signals(spark, data_dir))
 
 
 def holdout_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

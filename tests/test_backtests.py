@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from candlewright.operators import ledger as L
 from candlewright.plans import backtests as BT
 from tests.support import assert_same_rows, duck
 
@@ -57,3 +58,29 @@ def test_outcome_upsert_ignores_repeats_and_order(spark, tmp_path):
     direct = BT.resolution_log_merge(spark, d).select(*cols)
     assert sorted(map(tuple, once.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_signals_have_the_documented_columns(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert BT.entry_signals(spark, d).columns == BT.SIGNAL_COLUMNS
+
+
+def test_trade_without_stake_stops_once(spark):
+    trades = spark.createDataFrame(
+        [("t", "s", "m", 1_000, 0.62, None, 0.15)],
+        "trade_id string, strategy_id string, market_id string, at long, yes_price double, stake double, "
+        "stop_loss_delta double").selectExpr("*", "timestamp_seconds(at) opened_at")
+    ticks = spark.createDataFrame([("m", 1_010, 0.5, 0.5), ("m", 1_020, 0.47, 0.5), ("m", 2_000, 0.4, 0.6)],
+                                  "market_id string, at long, yes_price double, no_price double").selectExpr(
+        "*", "timestamp_seconds(at) datetime")
+    (exit_,) = L.stop_loss_exits(trades, ticks).collect()
+    assert exit_.exit_price == 0.47 and exit_.pnl is None
+
+
+def test_winner_priced_zero_settles_without_result(spark):
+    trades = spark.createDataFrame([("t", "m", "YES", 0.0, 1.0, 1.0), ("u", "m", "NO", 0.5, 0.5, 1.0)],
+                                   "trade_id string, market_id string, side string, yes_price double, "
+                                   "no_price double, stake double")
+    outcomes = spark.createDataFrame([("m", True)], "market_id string, settle_yes boolean").selectExpr(
+        "*", "timestamp_seconds(0) resolved_at")
+    assert {r.trade_id: r.pnl for r in L.settle_trades(trades, outcomes).collect()} == {"t": None, "u": -1.0}
