@@ -5,7 +5,8 @@ envelope and grouped by market into ``applyInPandasWithState``.  The state of a
 market holds its open trades, its quoted ticks and its outcome records; each
 trigger closes what it can: a trade with a stop tick exits at the first such
 tick (a stop takes precedence over settlement), and once the market's merged
-outcome is decided the remaining trades settle and the state is removed.
+outcome is decided the remaining trades settle and the ticks leave the state.
+No event is too late: nothing is discarded or timed out by its age.
 Closed trades go to a Parquet file sink, which commits each micro-batch
 exactly once, so no trade appears twice across a restart.
 """
@@ -16,6 +17,7 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,7 @@ ENVELOPE = ("market_id string, kind string, t timestamp, trade_id string, strate
             "g boolean, b boolean")
 OUTPUT = ("trade_id string, market_id string, strategy_id string, exit_reason string, exit_price double, "
           "resolved_yes boolean, resolved_at timestamp, pnl double")
-STATE = "doc string"
-IDLE_TIMEOUT_MS = 6 * 3600 * 1000
-WATERMARK_DELAY = "6 hours"
+STATE = "tick_times binary, tick_prices binary, doc string"
 
 
 def _envelope(trades: DataFrame, ticks: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -72,62 +72,72 @@ def merged_outcome(records: list[dict]) -> tuple[bool | None, str | None]:
         t0 = min(r["t"] for r in recs)
         tied = [r for r in recs if r["t"] == t0]
         g, b = _single([r["g"] for r in tied]), _single([r["b"] for r in tied])
-        cand = (t0, g if g is not None else b)
-        if best is None or cand[0] < best[0]:
+        cand = (t0, recs[0]["candle_ts"], g if g is not None else b)
+        if best is None or cand[:2] < best[:2]:
             best = cand
-    return best[1], best[0]
+    return best[2], best[0]
 
 
-def _stop_exit(trade: dict, ticks: list[list]) -> tuple | None:
-    if trade["delta"] is None or trade["yes_price"] is None or trade["yes_price"] <= 0:
+def _stop_exit(trade: dict, times: np.ndarray, prices: np.ndarray) -> tuple[int, float] | None:
+    """Time and price of the first later tick that stops the trade, ties by the lower price."""
+    if None in (trade["t"], trade["delta"], trade["yes_price"]) or trade["yes_price"] <= 0:
         return None
-    h = trade["yes_price"] - trade["delta"]
-    hits = [(t, p) for t, p in ticks if t > trade["t"] and p <= h]
-    return min(hits) if hits else None
+    hit = (times > trade["t"]) & (prices <= trade["yes_price"] - trade["delta"])
+    if not hit.any():
+        return None
+    at = times[hit].min()
+    return int(at), float(prices[hit & (times == at)].min())
+
+
+def _records(rows: pd.DataFrame) -> list[dict]:
+    """Rows as dictionaries with None for missing values and times in microseconds."""
+    out = []
+    for row in rows.to_dict("records"):
+        row = {k: None if pd.isna(v) else v for k, v in row.items()}
+        row["t"] = None if row["t"] is None else pd.Timestamp(row["t"]).value // 1000
+        out.append(row)
+    return out
 
 
 def close_market(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply stops and settlement to one market's open trades; emit each closed trade once."""
+    """Apply stops and settlement to one market's open trades; emit each closed trade once.
+
+    Ticks wait in state as long as no trade of the market has settled, so trades, ticks and
+    outcomes may come in any order up to then. Settlement removes them. What stays is the outcome,
+    for trades that come even later, and the ids of closed trades, so that repeats close nothing.
+    """
     (market_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    doc = json.loads(state.get[0]) if state.exists else {"trades": {}, "ticks": [], "outcomes": [], "closed": []}
+    kept = state.get if state.exists else (b"", b"", '{"trades": {}, "outcomes": [], "closed": []}')
+    times, prices, doc = [np.frombuffer(kept[0], np.int64)], [np.frombuffer(kept[1])], json.loads(kept[2])
     closed = set(doc["closed"])
     for pdf in batches:
-        for r in pdf.to_dict("records"):
-            t = None if r["t"] is None or pd.isna(r["t"]) else int(pd.Timestamp(r["t"]).value // 1000)
-            if r["kind"] == "trade":
-                if r["trade_id"] in closed or r["trade_id"] in doc["trades"]:
-                    continue
-                doc["trades"][r["trade_id"]] = {
-                    "t": t, "strategy_id": r["strategy_id"], "side": r["side"],
-                    "yes_price": None if pd.isna(r["yes_price"]) else float(r["yes_price"]),
-                    "no_price": None if pd.isna(r["no_price"]) else float(r["no_price"]),
-                    "stake": None if pd.isna(r["stake"]) else float(r["stake"]),
-                    "delta": None if pd.isna(r["delta"]) else float(r["delta"])}
-            elif r["kind"] == "tick":
-                doc["ticks"].append([t, float(r["yes_price"])])
-            else:
-                doc["outcomes"].append({"t": t, "candle_ts": int(r["candle_ts"]),
-                                        "g": None if pd.isna(r["g"]) else bool(r["g"]),
-                                        "b": None if pd.isna(r["b"]) else bool(r["b"])})
+        ticks = pdf[(pdf["kind"] == "tick") & pdf["t"].notna()]
+        times.append(ticks["t"].to_numpy("datetime64[us]").astype(np.int64))
+        prices.append(ticks["yes_price"].to_numpy(np.float64))
+        for r in _records(pdf[pdf["kind"] == "trade"]):
+            if r["trade_id"] not in closed:
+                doc["trades"].setdefault(r["trade_id"], {
+                    k: r[k] for k in ("t", "strategy_id", "side", "yes_price", "no_price", "stake", "delta")})
+        for r in _records(pdf[pdf["kind"] == "outcome"]):
+            record = {"t": r["t"], "candle_ts": r["candle_ts"] and int(r["candle_ts"]),
+                      "g": r["g"] if r["g"] is None else bool(r["g"]), "b": r["b"] if r["b"] is None else bool(r["b"])}
+            if None not in (record["t"], record["candle_ts"]) and record not in doc["outcomes"]:
+                doc["outcomes"].append(record)
+    times, prices = np.concatenate(times), np.concatenate(prices)
     settle_yes, resolved_at = merged_outcome(doc["outcomes"])
     out = []
     for trade_id, tr in list(doc["trades"].items()):
-        stop = _stop_exit(tr, doc["ticks"])
+        stop, stake = _stop_exit(tr, times, prices), tr["stake"]
         if stop is not None:
             at, price = stop
-            pnl = tr["stake"] * (price / tr["yes_price"]) - tr["stake"] if tr["stake"] is not None else None
+            pnl = None if stake is None else stake * (price / tr["yes_price"]) - stake
             out.append((trade_id, market_id, tr["strategy_id"], "stop_loss", price, None, at, pnl))
         elif settle_yes is not None:
             side_yes = (tr["side"] or "").upper() == "YES"
-            won = settle_yes if side_yes else not settle_yes
             price = tr["yes_price"] if side_yes else tr["no_price"]
-            stake = tr["stake"]
             if stake is None:
                 pnl = None
-            elif won:
+            elif settle_yes == side_yes:
                 pnl = stake * (1.0 / price) * (1.0 - FEE) - stake if price else None
             else:
                 pnl = -stake
@@ -136,14 +146,9 @@ def close_market(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             continue
         del doc["trades"][trade_id]
         doc["closed"].append(trade_id)
-    if settle_yes is not None and not doc["trades"]:
-        state.remove()
-    else:
-        state.update((json.dumps(doc),))
-        seen = [x[0] for x in doc["ticks"]] + [tr["t"] for tr in doc["trades"].values()] + \
-            [o["t"] for o in doc["outcomes"]]
-        latest_ms = max((v for v in seen if v is not None), default=0) // 1000
-        state.setTimeoutTimestamp(max(latest_ms + IDLE_TIMEOUT_MS, state.getCurrentWatermarkMs() + 1))
+    if settle_yes is not None and doc["closed"]:
+        times, prices = times[:0], prices[:0]
+    state.update((times.tobytes(), prices.tobytes(), json.dumps(doc)))
     if out:
         frame = pd.DataFrame(out, columns=["trade_id", "market_id", "strategy_id", "exit_reason", "exit_price",
                                            "resolved_yes", "resolved_at", "pnl"])
@@ -160,16 +165,14 @@ def ledger_stream(spark: SparkSession, data_dir: str, base: str | None = None,
     deltas = strategy_configs(spark, data_dir).select(F.col("config_id").alias("strategy_id"), "stop_loss_delta")
     trades = (clean_doubles(stream_table(spark, data_dir, "trade_ledger", max_files_per_trigger))
               .where(F.col("exit_reason").isNull() & F.col("pnl").isNull())
-              .join(F.broadcast(deltas), "strategy_id", "left"))
+              .join(deltas, "strategy_id", "left"))
     ticks = (clean_doubles(stream_table(spark, data_dir, "candle_ticks", max_files_per_trigger))
              .where(F.col("yes_price").isNotNull() & F.col("no_price").isNotNull())
              .select("market_id", "datetime", round6("yes_price").alias("yes_price"),
                      round6("no_price").alias("no_price")))
     outcomes = stream_table(spark, data_dir, "resolutions", max_files_per_trigger)
-    # Idle markets (no decided outcome for hours of event time) are dropped from state.
-    events = _envelope(trades, ticks, outcomes).withWatermark("t", WATERMARK_DELAY)
-    closed = events.groupBy("market_id").applyInPandasWithState(
-        close_market, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    closed = _envelope(trades, ticks, outcomes).groupBy("market_id").applyInPandasWithState(
+        close_market, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
     query = (closed.writeStream.format("parquet").option("path", out_path)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).outputMode("append")
              .trigger(availableNow=True).start())

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from candlewright.plans import backtests as BT
@@ -113,6 +114,55 @@ def test_ledger_stream_single_pass_equals_batch(spark, tmp_path):
         assert have[tid][1] == pytest.approx(w[3])
 
 
+class MarketState:
+    """The part of Spark's group state that the ledger uses, held in memory."""
+
+    def __init__(self):
+        self.get = None
+
+    @property
+    def exists(self):
+        return self.get is not None
+
+    def update(self, value):
+        self.get = value
+
+
+def ledger_events(*events):
+    """Made-up events of one market: a 10:00 trade at 0.62 with stop delta 0.15, quotes, and a YES outcome."""
+    names = [c.split()[0] for c in LS.ENVELOPE.split(", ")]
+    kinds = {"trade": {"trade_id": "t1", "strategy_id": "s", "side": "YES", "yes_price": 0.62, "no_price": 0.38,
+                       "stake": 1.0, "delta": 0.15}, "outcome": {"candle_ts": 1, "g": True, "b": None}, "tick": {}}
+    rows = [{"market_id": "m", "kind": kind, "t": pd.Timestamp(at), **kinds[kind], **more} for kind, at, more in events]
+    return pd.DataFrame(rows, columns=names)
+
+
+TRADE = ("trade", "2024-01-01 10:00", {})
+OUTCOME = ("outcome", "2024-01-01 11:00", {})
+LATE_OUTCOME = ("outcome", "2024-01-02 12:00", {})
+CALM = ("tick", "2024-01-01 10:10", {"yes_price": 0.5})
+STOP = ("tick", "2024-01-01 10:20", {"yes_price": 0.47})
+LOWER = ("tick", "2024-01-01 10:30", {"yes_price": 0.4})
+
+
+@pytest.mark.parametrize("triggers, reason, pnl", [
+    ([[OUTCOME], [TRADE]], "resolved", 1 / 0.62 * 0.98 - 1),
+    ([[CALM], [OUTCOME], [TRADE], [TRADE, OUTCOME]], "resolved", None),
+    ([[TRADE, CALM], [OUTCOME], [TRADE], [OUTCOME]], "resolved", None),
+    ([[TRADE], [CALM], [LATE_OUTCOME], [TRADE, LATE_OUTCOME]], "resolved", None),
+    ([[LOWER, STOP], [OUTCOME], [TRADE], [TRADE, STOP]], "stop_loss", 0.47 / 0.62 - 1),
+    ([[TRADE, LOWER, STOP, CALM], [TRADE, STOP], [OUTCOME], [TRADE, OUTCOME]], "stop_loss", 0.47 / 0.62 - 1)])
+def test_ledger_closes_a_trade_once_in_any_order(triggers, reason, pnl):
+    state, closed = MarketState(), []
+    for events in triggers:
+        for frame in LS.close_market(("m",), iter([ledger_events(*events)]), state):
+            closed += frame.to_dict("records")
+    assert [(r["trade_id"], r["exit_reason"]) for r in closed] == [("t1", reason)]
+    if pnl is not None:
+        assert closed[0]["pnl"] == pytest.approx(pnl)
+    assert state.get[0] == state.get[1] == b""
+
+
 def test_tick_stream_equals_batch_sampler(spark, tmp_path):
     from candlewright.plans import candles as C
     from candlewright.streaming import pipelines as P
