@@ -48,13 +48,18 @@ def own_and_all(hashes: np.ndarray, sizes: np.ndarray, keys: np.ndarray, totals:
     """For every n-gram of every row: its count in all other rows."""
     by_hash = np.argsort(hashes)
     at = np.searchsorted(keys, hashes[by_hash])
-    pair = at * len(sizes) + np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_hash]
+    pair = at * len(sizes)
+    pair += np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[by_hash]
     by_pair = np.argsort(pair)
-    pair = pair[by_pair]
+    pair.sort()
     first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
     own = np.diff(np.append(first, len(pair)))
-    out = np.empty(len(pair), np.int64)
-    out[by_hash[by_pair]] = totals[at[by_pair]] - np.repeat(own, own)
+    del pair, first
+    counts = totals[at[by_pair]]
+    counts -= np.repeat(own, own)
+    del at
+    out = np.empty(len(counts), np.int64)
+    out[by_hash[by_pair]] = counts
     return out
 
 
@@ -102,9 +107,13 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition("chunk")
 
     def count(table: pa.Table) -> pa.Table:
-        grams, _ = chunk_ngrams(table["text"], order)
+        hashes = np.concatenate([hashes for hashes, _ in chunk_ngrams(table["text"], order)[0]])
         rows = {"chunk": [], "bucket": [], "hashes": [], "counts": []}
-        keys, counts = np.unique(np.concatenate([hashes for hashes, _ in grams]), return_counts=True)
+        # Sorted in place, because several such arrays at once would fill a small executor.
+        hashes.sort()
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        keys, counts = hashes[first], np.diff(first, append=len(hashes))
+        del hashes, first
         edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(HASH_BITS - bits))
         for bucket, (a, b) in enumerate(zip(edges, [*edges[1:], len(keys)])):
             if a < b:
@@ -127,9 +136,13 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams, counts = chunk_ngrams(texts["text"], order)
         keys = distinct(np.concatenate([hashes for hashes, _ in grams]))
-        parts = [unplanes(x.as_py(), np.int64) for x in answers.sort_by("bucket")["totals"]]
-        totals = np.concatenate([*parts, np.zeros(0, np.int64)])
-        sums, divided = backoff_sums([own_and_all(*g, keys, totals) for g in grams], counts, backoff)
+        answers = answers.sort_by("bucket")["totals"]
+        totals = np.concatenate([np.zeros(0, np.int64), *(unplanes(x.as_py(), np.int64) for x in answers)])
+        others = []
+        while grams:
+            others.append(own_and_all(*grams.pop(0), keys, totals))
+        del keys, totals
+        sums, divided = backoff_sums(others, counts, backoff)
         return pa.table({"doc_id": texts["doc_id"], "n_words": counts, "sums": sums, "divided": divided})
 
     asked = dealt.groupBy("chunk").applyInArrow(count, "chunk long, bucket long, hashes binary, counts binary")
