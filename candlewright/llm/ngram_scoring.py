@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm.staging import stored
-from candlewright.llm.words import byte_buffer, distinct, hash_words, ngram_hashes, word_spans
+from candlewright.llm.words import byte_buffer, distinct, hash_words, ngram_hashes, row_blocks, word_spans
 
 ORDER, BACKOFF = 3, 0.4
 #: Two of n distinct n-grams share a hash with odds of n / 2**56; each bit less saves disk.
 HASH_BITS = 56
 CHUNK_BYTES = 14 << 20
 BUCKET_BYTES = 24 << 20
+SCORED_BYTES = 2 << 20
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -134,15 +135,16 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
                          "totals": pa.array(map(planes, np.split(sums, cuts)), pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, counts = chunk_ngrams(texts["text"], order)
-        keys = distinct(np.concatenate([hashes for hashes, _ in grams]))
+        text = texts["text"].combine_chunks()
+        keys = distinct(np.concatenate([hashes for hashes, _ in chunk_ngrams(text, order)[0]]))
         answers = answers.sort_by("bucket")["totals"]
         totals = np.concatenate([np.zeros(0, np.int64), *(unplanes(x.as_py(), np.int64) for x in answers)])
-        others = []
-        while grams:
-            others.append(own_and_all(*grams.pop(0), keys, totals))
-        del keys, totals
-        sums, divided = backoff_sums(others, counts, backoff)
+        rows = []
+        # Documents are scored a few at a time, so that only the chunk's totals stay in memory.
+        for first, last in row_blocks(byte_buffer(text)[1], SCORED_BYTES):
+            grams, counts = chunk_ngrams(text.slice(first, last - first), order)
+            rows.append((counts, *backoff_sums([own_and_all(*g, keys, totals) for g in grams], counts, backoff)))
+        counts, sums, divided = map(np.concatenate, zip(*rows))
         return pa.table({"doc_id": texts["doc_id"], "n_words": counts, "sums": sums, "divided": divided})
 
     asked = dealt.groupBy("chunk").applyInArrow(count, "chunk long, bucket long, hashes binary, counts binary")
