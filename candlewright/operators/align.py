@@ -48,11 +48,11 @@ def market_windows(markets: DataFrame) -> DataFrame:
                           series_underlying(F.col("series")).alias("underlying"))
 
 
-def sample_grid(windows: DataFrame, quotes: DataFrame, last_recv: DataFrame) -> DataFrame:
+def sample_grid(windows: DataFrame, quotes: DataFrame, last_recv: DataFrame, since: int | None = None) -> DataFrame:
     """Grid seconds k of each market: from min(30, first quote) while inside the window and the capture.
 
     ``last_recv`` is a one-row frame with ``_last`` (the latest receive time of
-    the capture).
+    the capture).  With ``since`` (epoch seconds) the grid has no earlier second.
     """
     t = epoch_seconds("recv_ts")
     in_window = quotes.join(windows, "market_id").where(
@@ -60,6 +60,8 @@ def sample_grid(windows: DataFrame, quotes: DataFrame, last_recv: DataFrame) ->
     first = in_window.groupBy("market_id").agg(F.min(t - F.col("candle_ts")).alias("_first"))
     w = attach_scalars(windows.join(first, "market_id"), last_recv)
     k0 = F.least(F.lit(QUOTE_START_CAP_S).cast("long"), F.ceil("_first").cast("long"))
+    if since is not None:
+        k0 = F.greatest(k0, F.lit(since) - F.col("candle_ts"))
     k_end = F.least(F.col("interval_s").cast("long") - 1,
                     F.floor(epoch_seconds("_last") - F.col("candle_ts")).cast("long"))
     return (w.where(k_end >= k0)
@@ -102,15 +104,17 @@ def _spot_fill(grid: DataFrame, spot: DataFrame) -> DataFrame:
         F.max(F.when(F.col("exchange") == x, F.col("spot"))).alias(f"btc_{x}") for x in EXCHANGES])
 
 
-def sample_ticks(markets: DataFrame, quotes: DataFrame, spot: DataFrame, feed: DataFrame) -> DataFrame:
+def sample_ticks(markets: DataFrame, quotes: DataFrame, spot: DataFrame, feed: DataFrame,
+                 since: int | None = None) -> DataFrame:
     """As-of join of quote and spot events onto each market's one-second grid.
 
     ``quotes`` come from :func:`decode_quotes`, ``spot`` from
-    :func:`decode_spot`, ``feed`` bounds the grid by its latest receive time.
+    :func:`decode_spot`, ``feed`` bounds the grid by its latest receive time, ``since``
+    (epoch seconds) by its first second.
     """
     windows = market_windows(markets)
     last_recv = feed.agg(F.max("recv_ts").alias("_last"))
-    grid = sample_grid(windows, quotes, last_recv)
+    grid = sample_grid(windows, quotes, last_recv, since)
     yes_no = _quote_fill(grid, quotes, windows)
     spots = _spot_fill(grid, spot)
     out = (grid.join(yes_no, ["market_id", "k"], "left").join(spots, ["underlying", "g"], "left"))

@@ -16,25 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewright.session import ensure_checkpoint_dir
+from candlewright.sources.stored import data_tag
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table of a data folder read as a file stream (one file or a folder of files)."""
     path = os.path.join(data_dir, f"{name}.parquet")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    single_file = [os.path.basename(f) for f in stored.inputFiles()] == [os.path.basename(path)]
+    if single_file:
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str, base: str | None = None) -> str:
     """Folder holding a streaming job's checkpoint and result table for one input folder."""
     root = base or os.path.join(ensure_checkpoint_dir(spark), "streams")
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return os.path.join(root, f"{job}-{tag}")
+    return os.path.join(root, f"{job}-{data_tag(data_dir)}")
 
 
 def run_to_completion(query: StreamingQuery) -> None:

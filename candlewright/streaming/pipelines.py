@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from candlewright.functions.columns import attach_scalars, clean_doubles, epoch_seconds
+from candlewright.functions.ordered import HOUR_S
 from candlewright.operators import align as AL
 from candlewright.operators import ledger as L
 from candlewright.operators import lookup as LK
 from candlewright.operators.ticks import serving_features
 from candlewright.sources import decode as D
+from candlewright.sources.stored import read_if_exists
 from candlewright.sources.tables import read_table, strategy_configs
 from candlewright.streaming.common import job_folder, run_to_completion, stream_table
 
@@ -28,44 +31,98 @@ BAR_FALLBACK_S = 290
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    found = read_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
+def _hour(ts: str) -> Column:
+    return F.floor(epoch_seconds(ts) / HOUR_S).cast("int")
+
+
+def _with_ints(schema: StructType, *names: str) -> StructType:
+    return StructType(schema.fields + [StructField(n, IntegerType()) for n in names])
+
+
+def _since_hour(events: DataFrame, last_of_hour: DataFrame, hour: int) -> DataFrame:
+    """Events from ``hour`` on, and of earlier hours only the last one per price series."""
+    columns = [c for c in events.columns if c not in ("batch", "hour")]
+    return (events.where(F.col("hour") >= hour).select(columns)
+            .unionByName(last_of_hour.where(F.col("hour") < hour).select(columns)))
+
+
 def tick_stream(spark: SparkSession, data_dir: str, base: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sampled one-second ticks from the captured message stream.
+    """Sampled one-second ticks from the captured message stream, whatever the order of arrival.
 
-    Each batch stages its decoded messages and emits the grid seconds between
-    the previous batch's capture time and this one's, holding the last prices
-    (so seconds without messages are emitted too).
+    Each batch stores its decoded prices by hour, and the last price per series and hour.  It then
+    samples again only the hours that it can change: from its earliest message, from the end of the
+    previous capture (prices are held through silent seconds), or from the window start of a market
+    quoted for the first time.  Prices from before those hours come from the last ones per hour, so
+    a batch reads no older history.  The newest sample of an hour counts.
     """
     folder = job_folder(spark, "tick_stream", data_dir, base)
-    staged, out = os.path.join(folder, "staged"), os.path.join(folder, "ticks")
     markets = D.decode_markets(read_table(spark, data_dir, "market_polls")).persist()
+    windows = AL.market_windows(markets).select("market_id", "candle_ts", "interval_s")
+    series = {"quotes": ["market_id", "side"], "spot": ["exchange", "instrument"]}
+    out, captured = os.path.join(folder, "ticks"), os.path.join(folder, "captured")
+
+    def store(events: DataFrame, name: str, batch_id: int) -> None:
+        path = _batch_path(os.path.join(folder, name), batch_id)
+        events.withColumn("hour", _hour("recv_ts")).write.mode("overwrite").partitionBy("hour").parquet(path)
+        order = F.struct("recv_ts", "seq", *(["pos"] if "pos" in events.columns else []))
+        rows = F.struct(*[c for c in events.columns])
+        last = (spark.read.schema(_with_ints(events.schema, "hour")).parquet(path)
+                .groupBy(*series[name], "hour").agg(F.max_by(rows, order).alias("r")).select("r.*", "hour"))
+        last.write.mode("overwrite").parquet(_batch_path(os.path.join(folder, f"last_{name}"), batch_id))
+
+    def stored_events(name: str, schema, hour: int) -> DataFrame:
+        full = _with_ints(schema, "batch", "hour")
+        return _since_hour(spark.read.schema(full).parquet(os.path.join(folder, name)),
+                           spark.read.schema(full).parquet(os.path.join(folder, f"last_{name}")), hour)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(staged, batch_id))
-        seen = spark.read.parquet(staged).where(F.col("batch") <= batch_id).drop("batch")
-        previous = (spark.read.parquet(staged).where(F.col("batch") < batch_id).agg(F.max("recv_ts")).collect()[0][0]
-                    if batch_id > 0 else None)
-        ticks = AL.sample_ticks(markets, D.decode_quotes(seen, markets), D.decode_spot(seen), seen)
-        if previous is not None:
-            ticks = ticks.where(epoch_seconds("datetime") > F.floor(F.lit(previous).cast("timestamp").cast("double")))
-        ticks.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        span = batch.agg(F.min("recv_ts").alias("first_ts"), F.max("recv_ts").alias("recv_ts"))
+        span.write.mode("overwrite").parquet(_batch_path(captured, batch_id))
+        t = epoch_seconds("recv_ts")
+        quotes = D.decode_quotes(batch, markets)
+        in_window = quotes.join(windows, "market_id").where(
+            (t >= F.col("candle_ts")) & (t < F.col("candle_ts") + F.col("interval_s"))).select(quotes.columns)
+        spot = D.decode_spot(batch)
+        store(in_window, "quotes", batch_id)
+        store(spot, "spot", batch_id)
+
+        capture = spark.read.parquet(captured).where(F.col("batch") <= batch_id)
+        quoted = spark.read.schema("market_id string, batch int").parquet(os.path.join(folder, "last_quotes"))
+        new_markets = (quoted.groupBy("market_id").agg(F.min("batch").alias("_b")).where(F.col("_b") == batch_id)
+                       .join(windows, "market_id").agg(F.min("candle_ts")).collect()[0][0])
+        first, held = capture.agg(
+            F.min(F.when(F.col("batch") == batch_id, epoch_seconds("first_ts"))),
+            F.max(F.when(F.col("batch") < batch_id, epoch_seconds("recv_ts")))).collect()[0]
+        starts = [x for x in (first, held, new_markets) if x is not None]
+        if not starts:
+            return
+        hour = int(min(starts) // HOUR_S)
+        live = markets.join(windows.where(F.col("candle_ts") + F.col("interval_s") > hour * HOUR_S), "market_id",
+                            "left_semi")
+        ticks = AL.sample_ticks(live, stored_events("quotes", quotes.schema, hour),
+                                stored_events("spot", spot.schema, hour), capture, since=hour * HOUR_S)
+        (ticks.withColumn("hour", _hour("datetime")).write.mode("overwrite").partitionBy("hour")
+         .parquet(_batch_path(out, batch_id)))
 
     feed = stream_table(spark, data_dir, "feed_messages", max_files_per_trigger)
     query = (feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", os.path.join(folder, "checkpoint"))
              .trigger(availableNow=True).start())
     run_to_completion(query)
     markets.unpersist()
-    return spark.read.parquet(out).drop("batch")
+    columns = ("market_id string, datetime timestamp, yes_price double, no_price double, btc_binance double, "
+               "btc_coinbase double, btc_kraken double")
+    ticks = spark.read.schema(f"{columns}, batch int, hour int").parquet(out)
+    newest = ticks.groupBy("hour").agg(F.max("batch").alias("batch"))
+    return ticks.join(newest, ["hour", "batch"]).drop("hour", "batch")
 
 
 def candle_stream(spark: SparkSession, data_dir: str, base: str | None = None,

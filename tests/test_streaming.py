@@ -172,6 +172,21 @@ def test_tick_stream_equals_batch_sampler(spark, tmp_path):
     same(got, C.sample_ticks(spark, d), cols)
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_tick_stream_over_several_triggers_equals_batch_sampler(spark, tmp_path, in_order):
+    """Messages come hour-old and mixed, or a market's first quote comes in a later trigger."""
+    from candlewright.plans import candles as C
+    from candlewright.streaming import pipelines as P
+    d, data = folder("odd"), str(tmp_path / "data")
+    feed = spark.read.parquet(os.path.join(d, "feed_messages.parquet"))
+    parts = feed.repartitionByRange(3, "recv_ts") if in_order else feed.repartition(3)
+    parts.write.parquet(f"{data}/feed_messages.parquet")
+    spark.read.parquet(os.path.join(d, "market_polls.parquet")).write.parquet(f"{data}/market_polls.parquet")
+    got = P.tick_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1)
+    cols = ["market_id", "datetime", "yes_price", "no_price", "btc_binance", "btc_coinbase", "btc_kraken"]
+    same(got, C.sample_ticks(spark, d), cols)
+
+
 def test_signal_stream_trades_pass_their_rules(spark, tmp_path):
     from candlewright.streaming import pipelines as P
     trades = P.signal_stream(spark, folder("sf0.01"), base=str(tmp_path)).collect()
