@@ -8,19 +8,19 @@ the whole series to one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.columns import safe_div
-from candlewright.functions.ordered import WEEK_S, bounded_frames
+from candlewright.functions.ordered import WEEK_S, bounded_frames, running_totals
 
 SERIES = ["exchange", "instrument"]
 EMA_SPANS = [9, 20, 34]
 SMA_WINDOWS = [9, 20]
 PRIOR_LOOKBACK = 200
 REL_VOLUME_ROWS = 20
+# Weights of a block's bars span (1 - 2/10)**-1000 = 1e97 at most, well inside the range of doubles.
+EMA_BLOCK_ROWS = 1000
 
 
 def ema_fold(closes: Column, span: int) -> Column:
@@ -30,12 +30,6 @@ def ema_fold(closes: Column, span: int) -> Column:
                        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc)
 
 
-def full_history_rows(span: int) -> int:
-    """Rows after which the seed of an EMA weighs less than double precision (1e-16)."""
-    alpha = 2.0 / (span + 1)
-    return int(math.ceil(math.log(1e-16) / math.log(1.0 - alpha)))
-
-
 def _framed(bars: DataFrame, lookback: int) -> tuple[DataFrame, Window]:
     framed = bounded_frames(bars, SERIES, ["candle_ts"], lookback, block_width=WEEK_S)
     return framed, Window.partitionBy(*SERIES, "_fb").orderBy("_pos")
@@ -55,20 +49,42 @@ def ema_prior(bars: DataFrame, spans=EMA_SPANS, lookback: int = PRIOR_LOOKBACK)
     return _core(out.drop("_prev"))
 
 
+def _carried(span: int):
+    """Step that takes the EMA at the end of one block to the end of the next."""
+    keep = F.lit(1.0 - 2.0 / (span + 1))
+    return lambda ema, block: ema * F.pow(keep, block["_n"]) + block[f"_own{span}"]
+
+
 def ema_full(bars: DataFrame, spans=EMA_SPANS) -> DataFrame:
     """Whole-history EMA including the current close, seeded with the series' first close.
 
-    Folding the last ``full_history_rows(span)`` closes gives the whole-history
-    value to double precision (older closes weigh below 1e-16), so the window
-    is bounded.
+    The recurrence e = a*c + (1-a)*e_previous is linear, so each block of EMA_BLOCK_ROWS bars is
+    summed by itself as if nothing came before it, and then gets the decayed EMA at the end of the
+    block before.  Those ends are one small row per block, folded in order.  A NULL close leaves
+    the EMA as it was.
     """
-    longest = max(full_history_rows(s) for s in spans)
-    framed, w = _framed(bars, longest)
-    out = framed
+    ranked = running_totals(bars, SERIES, ["candle_ts"], sums={"_k": F.col("close").isNotNull().cast("int")},
+                            position="_pos", block_width=WEEK_S)
+    blocks = ranked.withColumn("_eb", F.floor((F.col("_pos") - 1) / EMA_BLOCK_ROWS).cast("long"))
+    w = Window.partitionBy(*SERIES, "_eb").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocks.withColumn("_n", F.count("close").over(w))
     for span in spans:
-        rows = full_history_rows(span)
-        out = out.withColumn(f"ema{span}", ema_fold(F.collect_list("close").over(w.rowsBetween(-(rows - 1), 0)), span))
-    return _core(out)
+        alpha = 2.0 / (span + 1)
+        keep = F.lit(1.0 - alpha)
+        weight = F.when(F.col("_k") == 1, F.lit(1.0)).otherwise(F.lit(alpha))
+        local = local.withColumn(f"_own{span}", F.coalesce(
+            F.sum(weight * F.col("close") * F.pow(keep, -F.col("_n"))).over(w), F.lit(0.0)) * F.pow(keep, F.col("_n")))
+    own = F.struct("_n", *[f"_own{s}" for s in spans])
+    ends = local.groupBy(*SERIES, "_eb").agg(F.max_by(own, "_pos").alias("_end"))
+    before = F.collect_list("_end").over(
+        Window.partitionBy(*SERIES).orderBy("_eb").rowsBetween(Window.unboundedPreceding, -1))
+    carry = ends.select(*SERIES, "_eb", before.alias("_before"))
+    for span in spans:
+        carry = carry.withColumn(f"_in{span}", F.aggregate("_before", F.lit(0.0), _carried(span)))
+    out = local.join(carry.drop("_before"), [*SERIES, "_eb"])
+    return out.select(*bars.columns, *[
+        F.when(F.col("_k") > 0, F.col(f"_own{s}") + F.col(f"_in{s}") * F.pow(F.lit(1.0 - 2.0 / (s + 1)), F.col("_n")))
+        .alias(f"ema{s}") for s in spans])
 
 
 def sma(bars: DataFrame, windows=SMA_WINDOWS) -> DataFrame:
@@ -132,24 +148,7 @@ def with_previous(df: DataFrame, columns: list[str], lookback: int = 1) -> DataF
 
 
 def indicator_table(bars: DataFrame) -> DataFrame:
-    """One framed pass over each series: whole-history EMAs, SMAs, move and previous-bar averages.
-
-    Adds ema9/20/34, sma9/20, move_pct, color and ``prev_<average>`` for every
-    average; the second window reuses the first one's partitioning and order,
-    so the table costs one shuffle for framing.
-    """
-    longest = max(full_history_rows(s) for s in EMA_SPANS)
-    framed, w = _framed(bars, longest)
-    out = framed
-    for span in EMA_SPANS:
-        rows = full_history_rows(span)
-        out = out.withColumn(f"ema{span}", ema_fold(F.collect_list("close").over(w.rowsBetween(-(rows - 1), 0)), span))
-    for n in SMA_WINDOWS:
-        frame = w.rowsBetween(-(n - 1), 0)
-        out = out.withColumn(f"sma{n}", F.when(F.count("close").over(frame) >= n, F.avg("close").over(frame)))
-    move = safe_div(F.lit(100.0) * (F.col("close") - F.col("open")), F.col("open"))
-    out = out.withColumn("move_pct", move).withColumn(
-        "color", F.when(move > 0, "green").when(move < 0, "red").when(move == 0, "doji"))
+    """Every bar with its whole-history EMAs, SMAs, move and colour, and the averages at the previous bar."""
     averages = [f"ema{s}" for s in EMA_SPANS] + [f"sma{n}" for n in SMA_WINDOWS]
-    out = out.select("*", *[F.lag(a, 1).over(w).alias(f"prev_{a}") for a in averages])
-    return _core(out)
+    table = with_previous(sma(ema_full(bars)), averages)
+    return table.join(bar_direction(bars), [*SERIES, "candle_ts"])

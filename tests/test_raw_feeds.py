@@ -95,6 +95,18 @@ def test_ema_full_and_sma_match_pandas(spark, name):
         assert [x for x in a if not pd.isna(x)] == pytest.approx([x for x in b if not pd.isna(x)])
 
 
+def test_ema_full_carries_over_blocks_of_a_long_series(spark):
+    closes = [100 + (i * 37 % 101) / 7 for i in range(3456)]
+    bars = spark.createDataFrame([("x", "y", 300 * i, c) for i, c in enumerate(closes)],
+                                 "exchange string, instrument string, candle_ts long, close double")
+    got = BR.ema_full(bars).orderBy("candle_ts").toPandas()
+    for span in (9, 20, 34):
+        want, a = [closes[0]], 2 / (span + 1)
+        for c in closes[1:]:
+            want.append(a * c + (1 - a) * want[-1])
+        assert got[f"ema{span}"].tolist() == pytest.approx(want, rel=1e-12)
+
+
 def python_bars(rows):
     """Brute-force decode of kline downloads (one dict per bar, latest download wins)."""
     best = {}
