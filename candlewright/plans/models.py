@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import os
 
 from pyspark import StorageLevel
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from candlewright.functions.columns import round6
 from candlewright.operators import ledger as L
-from candlewright.operators import lookup as LK
 from candlewright.operators import models as M
+from candlewright.operators.scoring import score_with_saved
 from candlewright.operators.ticks import FEATURE_COLUMNS, earliest_resolution, resolve_labels, serving_features
-from candlewright.plans.backtests import lookup_rows, market_outcomes
+from candlewright.plans.backtests import market_outcomes
 from candlewright.plans.tick_reports import config_rows, tick_history_load
-from candlewright.sources.tables import distinct_ticks, model_runs, resolutions, strategy_configs
+from candlewright.sources.stored import read_if_exists
+from candlewright.sources.tables import distinct_ticks, model_runs, resolutions, saved_models, strategy_configs
 
+LOG = logging.getLogger(__name__)
 LOGISTIC = "logistic_regression"
 BOOSTED = "boosted_trees"
 MODEL_COLUMNS = ["model_id", "config_id", "algorithm", "trained_at", "feature_names", "training_rows", "test_rows",
@@ -109,6 +112,7 @@ def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None):
                 try:
                     fit = _fit(cfg, rows.where(F.col("role") == "train"))
                 except Exception:  # one failed fit must not stop the other strategies
+                    LOG.exception("The fit of strategy %s failed; it gives no model", cfg["config_id"])
                     continue
                 _FIT_CACHE[key] = fit
             yield cfg, fit, rows
@@ -179,12 +183,8 @@ def model_training_run(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def append_model_runs(runs: DataFrame, path: str) -> None:
     """Append new run records to the run table, skipping model ids it already holds."""
-    spark = runs.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("model_id")
-        new = runs.join(existing, "model_id", "left_anti")
-    except Exception:  # no table yet
-        new = runs
+    existing = read_if_exists(runs.sparkSession, path)
+    new = runs if existing is None else runs.join(existing.select("model_id"), "model_id", "left_anti")
     new.select(*MODEL_COLUMNS).write.mode("append").parquet(path)
 
 
@@ -201,69 +201,48 @@ def model_history(spark: SparkSession, data_dir: str, config_id: str | None = No
     return M.model_history(model_runs(spark, data_dir), config_id)
 
 
-def _usable_versions(spark: SparkSession, data_dir: str) -> dict:
-    catalog = model_catalog(spark, data_dir).where(F.col("usable")).collect()
-    return {r["config_id"]: r["latest_model_id"] for r in catalog}
+def score_rows(spark: SparkSession, data_dir: str, ticks: DataFrame) -> DataFrame:
+    """Score given candle ticks with the saved models; see :func:`score_ticks`."""
+    scored = score_with_saved(serving_features(ticks), saved_models(spark, data_dir),
+                              strategy_configs(spark, data_dir), FEATURE_COLUMNS)
+    return (scored.withColumn("yes_price", round6("yes_price")).withColumn("no_price", round6("no_price"))
+            .withColumn("market_prob", F.col("yes_price"))
+            .withColumn("edge", F.col("predicted_prob") - F.col("yes_price")))
 
 
 def score_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """P(YES), market probability and edge of every quoted tick under every trained strategy.
 
-    ML strategies with a usable latest run are refitted from the stored ticks
-    (the run table holds metrics, not weights) and carry that run's model id;
-    lookup strategies use the lookup table of all stored ticks.
+    A tick is scored by the model version that the strategy had in use at that time, named in
+    ``model_id``.
     """
-    versions = _usable_versions(spark, data_dir)
-    ticks = serving_features(distinct_ticks(spark, data_dir))
-    parts = []
-    for cfg, fit, _ in fit_all(spark, data_dir):
-        if cfg["config_id"] not in versions:
-            continue
-        scored = _score(cfg, fit, ticks)
-        parts.append(scored.select(F.lit(cfg["config_id"]).alias("config_id"),
-                                   F.lit(versions[cfg["config_id"]]).alias("model_id"), "market_id", "datetime",
-                                   "time_remaining", "yes_price", "no_price", "pct_change_binance",
-                                   "predicted_prob"))
-    lookups = [c for c in config_rows(spark, data_dir) if c["kind"] == "lookup"]
-    if lookups:
-        rows = lookup_rows(spark, data_dir)
-        table = LK.fit_lookup(rows)
-        for cfg in lookups:
-            min_count = int(M.params_of(cfg["params_json"]).get("min_count", LK.MIN_COUNT))
-            scored = LK.apply_lookup(rows, table, min_count).where(F.col("prob").isNotNull())
-            parts.append(scored.select(F.lit(cfg["config_id"]).alias("config_id"),
-                                       F.lit(f"{cfg['config_id']}_lookup").alias("model_id"), "market_id",
-                                       "datetime", "time_remaining", "yes_price", "no_price",
-                                       F.col("pct_change").alias("pct_change_binance"),
-                                       F.col("prob").alias("predicted_prob")))
-    if not parts:
-        return spark.createDataFrame([], "config_id string, model_id string, market_id string, datetime timestamp, "
-                                         "time_remaining int, yes_price double, no_price double, "
-                                         "pct_change_binance double, predicted_prob double, market_prob double, edge double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.withColumn("yes_price", round6("yes_price")).withColumn("no_price", round6("no_price"))
-    return out.withColumn("market_prob", F.col("yes_price")).withColumn(
-        "edge", F.col("predicted_prob") - F.col("yes_price"))
+    return score_rows(spark, data_dir, distinct_ticks(spark, data_dir))
 
 
-def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored ticks through entry gates, trades, stop-loss exits and settlement: one 20-column ledger.
+def trades_of_scores(scored: DataFrame, configs: DataFrame) -> DataFrame:
+    """One YES trade per scored tick that passes its strategy's entry rules.
 
-    A stop at a tick before settlement takes precedence; trades of markets
-    without a decided outcome and no stop stay open.
+    Ticks of one market and time that agree in prices and score are one opportunity and give one trade.
     """
-    scored = score_ticks(spark, data_dir)
-    cfg = strategy_configs(spark, data_dir).select("config_id", "entry_rules", "stop_loss_delta")
-    gated = scored.join(F.broadcast(cfg), "config_id").where(
+    rules = configs.select("config_id", "entry_rules", "stop_loss_delta")
+    gated = scored.join(rules, "config_id").where(
         L.passes_entry_rules(F.col("edge"), F.col("time_remaining"), F.col("yes_price"), F.col("entry_rules")))
-    trades = gated.select(
-        L.trade_id(F.col("config_id"), F.col("market_id"), F.col("datetime")).alias("trade_id"),
+    return gated.select(
+        L.trade_id(*[F.col(c) for c in ("config_id", "market_id", "datetime", "yes_price", "no_price",
+                                        "predicted_prob")]).alias("trade_id"),
         F.col("datetime").alias("opened_at"), "market_id", F.col("config_id").alias("strategy_id"), "model_id",
         F.lit("YES").alias("side"), F.lit(1.0).alias("stake"), "yes_price", "no_price",
         (F.col("yes_price") + F.col("no_price") - F.lit(1.0)).alias("spread"), "predicted_prob", "edge",
-        "time_remaining", "pct_change_binance", "stop_loss_delta")
+        "time_remaining", "pct_change_binance", "stop_loss_delta").dropDuplicates(["trade_id"])
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored ticks through entry gates, trades, stop-loss exits and settlement: one 20-column ledger.
+
+    Each trade rests on a model saved before it.  A stop at a tick before settlement takes
+    precedence; trades of markets without a decided outcome and no stop stay open.
+    """
+    trades = trades_of_scores(score_ticks(spark, data_dir), strategy_configs(spark, data_dir))
     ticks = distinct_ticks(spark, data_dir)
     quoted = ticks.select("market_id", "datetime", round6("yes_price").alias("yes_price"),
                           round6("no_price").alias("no_price"))

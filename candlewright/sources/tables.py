@@ -95,3 +95,8 @@ def strategy_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
+
+
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved model versions, one row per model id."""
+    return read_table(spark, data_dir, "saved_models").dropDuplicates(["model_id"])

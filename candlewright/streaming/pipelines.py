@@ -19,9 +19,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from candlewright.functions.columns import attach_scalars, clean_doubles, epoch_seconds
 from candlewright.functions.ordered import HOUR_S
 from candlewright.operators import align as AL
-from candlewright.operators import ledger as L
-from candlewright.operators import lookup as LK
-from candlewright.operators.ticks import serving_features
 from candlewright.sources import decode as D
 from candlewright.sources.stored import read_if_exists
 from candlewright.sources.tables import read_table, strategy_configs
@@ -166,47 +163,27 @@ def candle_stream(spark: SparkSession, data_dir: str, base: str | None = None,
 
 
 def signal_stream(spark: SparkSession, data_dir: str, base: str | None = None,
-                  max_files_per_trigger: int | None = None, lookup_path: str | None = None) -> DataFrame:
-    """Score new ticks with the latest lookup table, gate them by each lookup strategy's rules, open trades.
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score new ticks with every strategy's saved models, gate them by its entry rules, open trades.
 
-    Each batch re-reads the newest lookup-table version under ``lookup_path``
-    (written by :func:`retrain_stream`), so new versions are picked up without
-    a restart; with none written yet the table is fitted from the stored ticks.
+    Each batch reads the table of saved models anew, so new versions count without a restart.
     """
-    from candlewright.plans.backtests import build_lookup
+    from candlewright.plans import models as MP
 
     folder = job_folder(spark, "signal_stream", data_dir, base)
     out = os.path.join(folder, "trades")
-    configs = strategy_configs(spark, data_dir).where(F.col("kind") == "lookup").select(
-        "config_id", "entry_rules", F.lit("lookup").alias("_kind"),
-        F.coalesce(F.get_json_object("params_json", "$.min_count").cast("int"), F.lit(LK.MIN_COUNT)).alias("_mc"))
-    fallback = build_lookup(spark, data_dir).persist()
-
-    def latest_table() -> DataFrame:
-        if lookup_path and os.path.isdir(lookup_path):
-            versions = sorted(int(n.split("=")[1]) for n in os.listdir(lookup_path) if n.startswith("version="))
-            if versions:
-                return spark.read.parquet(os.path.join(lookup_path, f"version={versions[-1]}"))
-        return fallback
+    configs = strategy_configs(spark, data_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        feats = serving_features(batch.dropDuplicates())
-        cells = LK.with_cells(feats, "time_remaining", "pct_change_binance")
-        scored = cells.join(latest_table(), ["time_bucket", "pct_index"])
-        gated = (scored.withColumn("_kind", F.lit("lookup")).join(F.broadcast(configs), "_kind")
-                 .where(F.col("n") >= F.col("_mc"))
-                 .withColumn("prob", F.col("prob_yes")).withColumn("yes_price", F.round("yes_price", 6))
-                 .withColumn("no_price", F.round("no_price", 6)).withColumn("edge", F.col("prob") - F.col("yes_price"))
-                 .where(L.passes_entry_rules(F.col("edge"), F.col("time_remaining"), F.col("yes_price"),
-                                             F.col("entry_rules"))))
-        L.open_trades(gated).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        scored = MP.score_rows(spark, data_dir, batch.dropDuplicates())
+        MP.trades_of_scores(scored, configs).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
     ticks = stream_table(spark, data_dir, "candle_ticks", max_files_per_trigger)
     query = (clean_doubles(ticks).writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     run_to_completion(query)
-    fallback.unpersist()
-    return _read_or_empty(spark, out, "trade_id string").drop("batch")
+    # A repeated tick may come in a later batch; it is the same trade.
+    return _read_or_empty(spark, out, "trade_id string").drop("batch").dropDuplicates(["trade_id"])
 
 
 def retrain_stream(spark: SparkSession, data_dir: str, base: str | None = None,
