@@ -17,6 +17,7 @@ from candlewright.operators import ledger as L
 from candlewright.operators import lookup as LK
 from candlewright.operators.ticks import TICK_ORDER, earliest_resolution
 from candlewright.plans.tick_reports import HISTORY_CTE, TICKS_CTE, tick_history_load
+from candlewright.sources.stored import newest, output_path, read_if_exists
 from candlewright.sources.tables import distinct_ticks, resolutions, strategy_configs, trade_ledger
 
 PRICE_FIELDS = ["yes_price", "no_price", "btc_binance", "btc_coinbase", "btc_kraken",
@@ -149,14 +150,18 @@ def stop_loss_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.stop_loss_exits(trades, ticks)
 
 
-def resolution_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged outcome per (market_id, candle_ts) from the outcome log."""
-    return L.merge_outcome_records(resolutions(spark, data_dir))
+def resolution_log_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Fold the outcome log into the outcome table; one merged outcome per (market_id, candle_ts).
+
+    Name ``table_path`` to keep one table over several sessions.
+    """
+    path = table_path or output_path(spark, "outcomes", data_dir)
+    return upsert_outcomes(spark, resolutions(spark, data_dir), path)
 
 
 def market_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One settling outcome per market (the earliest merged record if a market has several)."""
-    merged = resolution_log_merge(spark, data_dir)
+    merged = L.merge_outcome_records(resolutions(spark, data_dir))
     one = merged.groupBy("market_id").agg(F.min(F.struct("resolved_at", "candle_ts", "settle_yes")).alias("r"))
     return one.select("market_id", F.col("r.settle_yes").alias("settle_yes"), F.col("r.resolved_at").alias("resolved_at"))
 
@@ -169,9 +174,12 @@ def settle_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled.select("trade_id", "market_id", "side", "resolved_yes", "resolved_at", "pnl", "exit_reason")
 
 
-def trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed trades of resolved markets with their archive date (see :func:`write_trade_archive`)."""
-    return L.archivable_trades(trade_ledger(spark, data_dir), resolutions(spark, data_dir))
+def trade_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write closed trades of resolved markets to the archive under ``path`` and return what was archived."""
+    archive = L.archivable_trades(trade_ledger(spark, data_dir), resolutions(spark, data_dir))
+    path = path or output_path(spark, "trade-archive", data_dir)
+    write_trade_archive(archive, path)
+    return spark.read.schema(archive.schema).parquet(path).select(archive.columns)
 
 
 def write_trade_archive(archive: DataFrame, path: str) -> None:
@@ -179,16 +187,12 @@ def write_trade_archive(archive: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite swaps whole partitions through the output
     committer, so rerunning over the same input gives the same archive with no
-    row twice; a NULL strategy_id goes to its own default partition.
+    row twice; a NULL strategy_id goes to its own default partition.  A day is
+    split by hour over several tasks and files.
     """
-    spark = archive.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (archive.repartition("strategy_id", "date").sortWithinPartitions("opened_at", "trade_id")
-                .write.mode("overwrite").partitionBy("strategy_id", "date").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (archive.repartition("strategy_id", "date", F.hour("opened_at")).sortWithinPartitions("strategy_id", "date", "opened_at")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("strategy_id", "date").parquet(path))
 
 
 def upsert_outcomes(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
@@ -198,14 +202,11 @@ def upsert_outcomes(spark: SparkSession, batch: DataFrame, table_path: str) -> D
     never overwritten while it is read) and returns one outcome per
     (market_id, candle_ts) from it.
     """
-    import os
-    versions = []
-    if os.path.isdir(table_path):
-        versions = sorted(int(n.split("=")[1]) for n in os.listdir(table_path) if n.startswith("version="))
-    existing = spark.read.parquet(os.path.join(table_path, f"version={versions[-1]}")) if versions else None
-    merged_log = L.outcome_log_upsert(existing, batch)
-    target = os.path.join(table_path, f"version={(versions[-1] + 1) if versions else 0}")
-    merged_log.write.mode("error").parquet(target)
+    table = read_if_exists(spark, table_path)
+    version = newest(table, "version")
+    existing = None if version is None else table.where(F.col("version") == version)
+    target = f"{table_path}/version={0 if version is None else version + 1}"
+    L.outcome_log_upsert(existing, batch).write.mode("error").parquet(target)
     return L.merge_outcome_records(spark.read.parquet(target), copies="copies")
 
 

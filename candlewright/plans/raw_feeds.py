@@ -12,6 +12,7 @@ from candlewright.functions.columns import EXCHANGES
 from candlewright.functions.ordered import exact_quantiles
 from candlewright.operators import bars as BR
 from candlewright.sources import decode as D
+from candlewright.sources.stored import output_path
 from candlewright.sources.tables import read_table
 
 # Quarantine reasons reported by feed validation, in the order they are tested.
@@ -48,18 +49,19 @@ def decode_spot(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.decode_spot(_feed(spark, data_dir))
 
 
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status and quarantine reason of every distinct feed message."""
-    return D.feed_validation(_feed(spark, data_dir), decode_markets(spark, data_dir)).drop("payload")
+def feed_validation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Status and quarantine reason of every distinct feed message.
 
-
-def write_feed_validation(spark: SparkSession, data_dir: str, quarantine_path: str, counts_path: str) -> None:
-    """Write quarantined messages (with payload) and counts per source and reason."""
-    checked = D.feed_validation(_feed(spark, data_dir), decode_markets(spark, data_dir)).persist()
-    checked.where(F.col("status") == "quarantine").write.mode("overwrite").parquet(quarantine_path)
-    (checked.groupBy("source", "status", "reason").agg(F.count(F.lit(1)).alias("messages"))
-            .write.mode("overwrite").parquet(counts_path))
-    checked.unpersist()
+    Also writes the quarantined messages with their payload to ``path``/quarantine, and the number
+    of messages per source, status and reason to ``path``/counts.
+    """
+    path = path or output_path(spark, "feed-validation", data_dir)
+    checked = D.feed_validation(_feed(spark, data_dir), decode_markets(spark, data_dir))
+    checked.where(F.col("status") == "quarantine").write.mode("overwrite").parquet(f"{path}/quarantine")
+    result = checked.drop("payload")
+    (result.groupBy("source", "status", "reason").agg(F.count(F.lit(1)).alias("messages"))
+           .write.mode("overwrite").parquet(f"{path}/counts"))
+    return result
 
 
 def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,25 @@ def test_winner_priced_zero_settles_without_result(spark):
     outcomes = spark.createDataFrame([("m", True)], "market_id string, settle_yes boolean").selectExpr(
         "*", "timestamp_seconds(0) resolved_at")
     assert {r.trade_id: r.pnl for r in L.settle_trades(trades, outcomes).collect()} == {"t": None, "u": -1.0}
+
+
+def test_archive_and_outcome_jobs_leave_their_tables(spark, tmp_path):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for _ in range(2):
+        archived = BT.trade_archive(spark, d, str(tmp_path / "archive"))
+        merged = BT.resolution_log_merge(spark, d, str(tmp_path / "outcomes"))
+    con = duck(d)
+    assert_same_rows(archived, con, BT.TRADE_ARCHIVE_SQL)
+    assert_same_rows(merged, con, BT.RESOLUTION_LOG_MERGE_SQL)
+    assert (tmp_path / "archive" / "strategy_id=__HIVE_DEFAULT_PARTITION__").is_dir()
+
+
+def test_feed_validation_writes_quarantine_and_counts(spark, tmp_path):
+    from candlewright.plans import raw_feeds as RF
+    checked = RF.feed_validation(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path)).persist()
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert "payload" in bad.columns
+    assert sorted(r[0] for r in bad.select("seq").collect()) == sorted(
+        r[0] for r in checked.where("status = 'quarantine'").select("seq").collect())
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert counts.groupBy().sum("messages").collect()[0][0] == checked.count()
