@@ -210,6 +210,11 @@ def upsert_outcomes(spark: SparkSession, batch: DataFrame, table_path: str) -> D
     return L.merge_outcome_records(spark.read.parquet(target), copies="copies")
 
 
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked against expected result of every trade in the ledger."""
+    return L.audit_trades(trade_ledger(spark, data_dir), market_outcomes(spark, data_dir))
+
+
 def open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades still open at the ledger's latest trade time, per strategy and market."""
     return L.open_positions(trade_ledger(spark, data_dir))

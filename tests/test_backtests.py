@@ -106,3 +106,21 @@ def test_feed_validation_writes_quarantine_and_counts(spark, tmp_path):
         r[0] for r in checked.where("status = 'quarantine'").select("seq").collect())
     counts = spark.read.parquet(str(tmp_path / "counts"))
     assert counts.groupBy().sum("messages").collect()[0][0] == checked.count()
+
+
+def test_ledger_audit_names_each_finding(spark):
+    schema = ("trade_id string, market_id string, strategy_id string, side string, yes_price double, no_price double, "
+              "stake double, pnl double, exit_reason string, exit_price double, resolved_yes boolean")
+    win = 0.98 / 0.5 - 1
+    trades = [("ok", "y", "s", "yes", 0.5, 0.5, 1.0, win, "resolved", None, True),
+              ("ok_no_side", "y", None, "NO", 0.5, 0.0, 1.0, -1.0, "resolved", None, True),
+              ("ok_stopped", "y", "s", "YES", 0.5, 0.5, 2.0, -1.0, "stop_loss", 0.25, None),
+              ("wrong_pnl", "y", "s", "YES", 0.5, 0.5, 1.0, 1.0, "resolved", None, True),
+              ("wrong_outcome", "y", "s", "YES", 0.5, 0.5, 1.0, -1.0, "resolved", None, False),
+              ("unsettled", "y", "s", "YES", 0.5, 0.5, 1.0, None, None, None, None),
+              ("open", "none", "s", "YES", 0.5, 0.5, 1.0, None, None, None, None),
+              ("unverifiable", "y", "s", "YES", 0.0, 0.5, 1.0, 3.0, "resolved", None, True),
+              ("unverifiable_side", "y", "s", None, 0.5, 0.5, 1.0, win, "resolved", None, True)]
+    outcomes = spark.createDataFrame([("y", True)], "market_id string, settle_yes boolean")
+    for r in L.audit_trades(spark.createDataFrame(trades, schema), outcomes).collect():
+        assert r["trade_id"].startswith(r["finding"]), r
