@@ -2,8 +2,9 @@
 
 Every document gets fixed rules and a vector of transformed text statistics. For each language and
 source, the minimum-covariance-determinant estimate finds the centre and covariance of the
-tightest part of the documents, which outliers cannot pull; documents far from it, by Mahalanobis
-distance, are rejected.
+tightest half of the documents, which outliers cannot pull; documents far from it, by Mahalanobis
+distance, are rejected. Groups that are too small or too mixed to say what is ordinary are judged
+by their language, or by the whole table.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ STATISTICS = {
     "repeat_share": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
     "line_share": ("sqrt(n_dup_lines / greatest(n_words, 1))", 0.08),
 }
-SUBSET = 0.75
+#: Half of a group is the subset that withstands the most outliers.
+SUBSET = 0.5
 STEPS = 3
+#: Documents that a group needs for an estimate of its own, and the least share of documents like
+#: the wider group's at which a group that mostly differs from it counts as mixed.
+LEAST_DOCS = 40
+MIXED_SHARE = 0.05
 #: Squared distance beyond which a document is rejected, and the factor that makes the covariance
-#: of the tightest three quarters of a four-dimensional normal sample estimate the whole.
+#: of the tightest half of a four-dimensional normal sample estimate the whole.
 CUTOFF = 60.0
-CONSISTENCY = 1.6
+CONSISTENCY = 2.109
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -109,21 +115,54 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     """
     names, keys = list(STATISTICS), ["lang", "source", "start"]
     floors = [floor for _, floor in STATISTICS.values()]
-    middle = rows.groupBy("lang", "source").agg(
+    middle = stored(rows.groupBy("lang", "source").agg(
         *[F.percentile_approx(n, F.lit(0.5), F.lit(1000)).alias(f"median{i}") for i, n in enumerate(names)],
-        *[F.avg(n).alias(f"mean{i}") for i, n in enumerate(names)])
+        *[F.avg(n).alias(f"mean{i}") for i, n in enumerate(names)]), "middles")
     both = rows.join(middle, ["lang", "source"])
     spread = lambda kind: sum((((F.col(n) - F.col(f"{kind}{i}")) / floors[i]) ** 2 for i, n in enumerate(names)),
                               F.lit(0.0))
     placed = both.select("lang", "source", *names, F.posexplode(F.array(spread("median"), spread("mean")))
                          .alias("start", "distance"))
     for _ in range(STEPS):
-        limit = placed.groupBy(*keys).agg(F.percentile_approx("distance", F.lit(SUBSET), F.lit(1000)).alias("limit"))
+        limit = stored(placed.groupBy(*keys).agg(
+            F.percentile_approx("distance", F.lit(SUBSET), F.lit(1000)).alias("limit")), "limits")
         found = stored(estimates(placed.join(limit, keys).where("distance <= limit"), keys, floors), "estimates")
         placed = (rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).join(found, keys)
                   .select(*keys, *names, squared_distance(names).alias("distance")))
     best = found.groupBy("lang", "source").agg(F.min(F.struct("determinant", "start")).getField("start").alias("start"))
-    return found.join(best, keys).drop("start", "determinant")
+    return stored(found.join(best, keys).drop("start", "determinant"), "estimates")
+
+
+def own_or_wider(rows: DataFrame, own: DataFrame, wider: DataFrame, keys: list[str], shared: list[str],
+                 cutoff: float) -> DataFrame:
+    """The estimate that judges each group of rows by ``keys``: its own, or that of its wider group.
+
+    The wider one, found by the ``shared`` keys, stands in for groups of fewer than ``LEAST_DOCS``
+    documents and for mixed ones: less than half of the documents are ordinary in the wider group,
+    but too many for a group that is simply of another kind.
+    """
+    values = [c for c in wider.columns if c not in ("lang", "source")]
+    wider = wider.select(*shared, *values)
+    beside = lambda df: df.join(wider, shared) if shared else df.crossJoin(wider)
+    usual = beside(rows).groupBy(*keys).agg(
+        F.count("*").alias("docs"),
+        F.avg((squared_distance(list(STATISTICS)) <= cutoff).cast("int")).alias("usual"))
+    alone = F.expr(f"docs >= {LEAST_DOCS} and (usual >= 0.5 or usual < {MIXED_SHARE})")
+    own = own.select(*keys, F.struct(*values).alias("own"))
+    return stored(beside(usual.join(own, keys)).select(
+        *keys, *[F.when(alone, F.col(f"own.{v}")).otherwise(F.col(v)).alias(v) for v in values]), "estimates")
+
+
+def group_estimates(rows: DataFrame, cutoff: float) -> DataFrame:
+    """Centre and covariance by which the documents of each lang and source are judged."""
+    every = F.lit("")
+    # Real keys are never empty here, so the empty text can stand for all languages or sources.
+    levels = F.array(F.struct(every.alias("lang"), every.alias("source")), F.struct("lang", every.alias("source")),
+                     F.struct("lang", "source"))
+    found = robust_estimates(rows.select(F.explode(levels).alias("level"), *STATISTICS).select("level.*", *STATISTICS))
+    languages = own_or_wider(rows, found.where("lang <> '' and source = ''"), found.where("lang = ''"), ["lang"], [],
+                             cutoff)
+    return own_or_wider(rows, found.where("source <> ''"), languages, ["lang", "source"], ["lang"], cutoff)
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -143,7 +182,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         "*", *[F.expr(formula).alias(name) for name, (formula, _) in STATISTICS.items()])
     for key in ("lang", "source"):
         grouped = grouped.withColumn(key, F.coalesce(F.concat(F.lit("="), key), F.lit("null")))
-    found = robust_estimates(grouped.where("not base_failed"))
+    found = group_estimates(grouped.where("not base_failed"), cutoff)
     distance = F.when(~F.col("base_failed"), squared_distance(list(STATISTICS)))
     return (grouped.join(found, ["lang", "source"], "left").withColumn("distance", distance)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

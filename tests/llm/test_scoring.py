@@ -83,6 +83,22 @@ def test_outliers_go_and_ordinary_text_stays(make_docs):
     assert sum(got[i] for i in range(300)) >= 297 and not any(got[1000 + i] for i in range(75))
 
 
+def test_junk_goes_from_mixed_and_small_groups(make_docs):
+    random = np.random.default_rng(7)
+    plain = lambda: " ".join("".join(random.choice(list("abcdefgh"), random.integers(2, 9))) for _ in range(80))
+    # Junk made up for the test: a symbol after every word. It is 40% and 60% of the first two groups.
+    junk = lambda: plain().replace(" ", "&&& ")
+    groups = {"a": (120, 80), "b": (40, 60), "c": (300, 0), "one": (0, 1), "few": (3, 2)}
+    rows = [(text(), "en", source) for source, counts in groups.items()
+            for text, count in zip((plain, junk), counts) for _ in range(count)]
+    rows += [(junk(), "fr", "a"), (plain(), "fr", "a")]
+    got = {r.doc_id: r.kept for r in quality_outliers.quality_verdicts(
+        make_docs([(i, *row) for i, row in enumerate(rows)])).collect()}
+    bad = {i for i, row in enumerate(rows) if "&" in row[0]}
+    assert not any(got[i] for i in bad)
+    assert sum(got[i] for i in got.keys() - bad) >= 0.99 * (len(rows) - len(bad))
+
+
 def test_cholesky_distance_matches_numpy(spark):
     random = np.random.default_rng(8)
     names = list(quality_outliers.STATISTICS)
