@@ -31,9 +31,10 @@ STEPS = 3
 #: the wider group's at which a group that mostly differs from it counts as mixed.
 LEAST_DOCS = 40
 MIXED_SHARE = 0.05
-#: Squared distance beyond which a document is rejected, and the factor that makes the covariance
-#: of the tightest half of a four-dimensional normal sample estimate the whole.
-CUTOFF = 60.0
+#: Squared distance beyond which a document is rejected: the 0.999 quantile of chi-square for four
+#: statistics. Then the factor that makes the covariance of the tightest half of a four-dimensional
+#: normal sample estimate the whole.
+CUTOFF = 18.467
 CONSISTENCY = 2.109
 
 
@@ -92,7 +93,7 @@ def squared_distance(names: list[str]) -> Column:
     return sum((x * x for x in solved[1:]), solved[0] * solved[0])
 
 
-def estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFrame:
+def estimates(rows: DataFrame, keys: list[str], floors: list[float], consistency: float = CONSISTENCY) -> DataFrame:
     """Centre m, triangle l of the covariance and log determinant for each group of rows."""
     names = list(STATISTICS)
     size = len(names)
@@ -101,17 +102,18 @@ def estimates(rows: DataFrame, keys: list[str], floors: list[float]) -> DataFram
         *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
         *[F.coalesce(F.covar_pop(names[i], names[j]), F.lit(0.0)).alias(f"c{i}{j}") for i, j in pairs])
     floor = {(i, i): floors[i] ** 2 for i in range(size)}
-    low = cholesky({(i, j): CONSISTENCY * F.col(f"c{i}{j}") + floor.get((i, j), 0.0) for i, j in pairs}, size)
+    low = cholesky({(i, j): consistency * F.col(f"c{i}{j}") + floor.get((i, j), 0.0) for i, j in pairs}, size)
     return sums.select(*keys, *[f"m{i}" for i in range(size)], *[low[i, j].alias(f"l{i}{j}") for i, j in pairs],
                        sum((F.log(low[i, i]) for i in range(1, size)), F.log(low[0, 0])).alias("determinant"))
 
 
-def robust_estimates(rows: DataFrame) -> DataFrame:
+def robust_estimates(rows: DataFrame, cutoff: float) -> DataFrame:
     """Minimum-covariance-determinant centre and covariance for each lang and source.
 
     Starts from two subsets, those nearest the medians and those nearest the means, and repeats:
     estimate from the subset, then take the nearest ``SUBSET`` of the group. That never raises
-    the determinant; the start with the lower one wins. Quantiles are mergeable sketches.
+    the determinant; the start with the lower one wins. A last estimate from all documents within
+    the cutoff takes in the ordinary ones outside the subset. Quantiles are mergeable sketches.
     """
     names, keys = list(STATISTICS), ["lang", "source", "start"]
     floors = [floor for _, floor in STATISTICS.values()]
@@ -130,7 +132,10 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         placed = (rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).join(found, keys)
                   .select(*keys, *names, squared_distance(names).alias("distance")))
     best = found.groupBy("lang", "source").agg(F.min(F.struct("determinant", "start")).getField("start").alias("start"))
-    return stored(found.join(best, keys).drop("start", "determinant"), "estimates")
+    best = stored(found.join(best, keys).drop("start", "determinant"), "estimates")
+    ordinary = rows.join(best, ["lang", "source"]).where(squared_distance(names) <= cutoff)
+    return stored(estimates(ordinary.select("lang", "source", *names), ["lang", "source"], floors, 1.0)
+                  .drop("determinant"), "estimates")
 
 
 def own_or_wider(rows: DataFrame, own: DataFrame, wider: DataFrame, keys: list[str], shared: list[str],
@@ -159,7 +164,8 @@ def group_estimates(rows: DataFrame, cutoff: float) -> DataFrame:
     # Real keys are never empty here, so the empty text can stand for all languages or sources.
     levels = F.array(F.struct(every.alias("lang"), every.alias("source")), F.struct("lang", every.alias("source")),
                      F.struct("lang", "source"))
-    found = robust_estimates(rows.select(F.explode(levels).alias("level"), *STATISTICS).select("level.*", *STATISTICS))
+    found = robust_estimates(
+        rows.select(F.explode(levels).alias("level"), *STATISTICS).select("level.*", *STATISTICS), cutoff)
     languages = own_or_wider(rows, found.where("lang <> '' and source = ''"), found.where("lang = ''"), ["lang"], [],
                              cutoff)
     return own_or_wider(rows, found.where("source <> ''"), languages, ["lang", "source"], ["lang"], cutoff)

@@ -99,6 +99,19 @@ def test_junk_goes_from_mixed_and_small_groups(make_docs):
     assert sum(got[i] for i in got.keys() - bad) >= 0.99 * (len(rows) - len(bad))
 
 
+def test_table_fragments_go_and_labelled_good_text_stays(spark, sf_dir, make_docs):
+    random = np.random.default_rng(5)
+    word = lambda: "".join(random.choice(list("abcdefgh"), random.integers(5, 10)))
+    # Table fragments made up for the test: a bar after every third word.
+    rows = [(i, " ".join(word() + " |" * (i >= 300 and k % 3 == 0) for k in range(80)), "en", "a") for i in range(330)]
+    got = {r.doc_id: r.kept for r in quality_outliers.quality_verdicts(make_docs(rows)).collect()}
+    assert not any(got[i] for i in range(300, 330)) and sum(got[i] for i in range(300)) >= 297
+    judged = queries.quality_rules(spark, sf_dir).where("not base_failed").join(
+        spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").toPandas()
+    assert judged.loc[judged["quality"] == 1, "kept"].mean() >= 0.99
+    assert not judged.loc[judged["quality"] == 0, "kept"].any()
+
+
 def test_cholesky_distance_matches_numpy(spark):
     random = np.random.default_rng(8)
     names = list(quality_outliers.STATISTICS)
