@@ -3,13 +3,15 @@
 The mix is a row of slots. Slot k takes the point frac(k * golden ratio); cumulative weights cut
 the unit interval into one section per source, and the section that the point falls in says
 whose turn it is. Every stretch of the mix so holds each source almost exactly by its weight.
-Within a source, slots are ranked, and slot r takes the r-th block of the source's text: its
-documents in shuffled order, cut into blocks of equally many words, from the start again after
-the last block.
+Within a source, slots are ranked and share the source's target evenly: each takes the next words
+of the source's documents in shuffled order, from the start again after the last one. A source
+with a small target gets a few short slots, so that it is never left out.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 GOLDEN = 0.6180339887498949
 RANK_RUN = 65536
+#: Slots that a source has at least. Any section as wide as two slots holds a point.
+LEAST_SLOTS = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
@@ -66,42 +70,50 @@ def running_before(df: DataFrame, group: str, bucket: str, order: list[str], val
 
 
 def schedule(sources: DataFrame, block_words: int) -> DataFrame:
-    """slot, source_id, block and pass of every slot of the mix.
+    """slot, source_id and rank (among the source's slots, from 0) of every slot of the mix.
 
-    ``sources`` has source_id, source_size and target; one row per source.
+    ``sources`` has source_id and target; one row per source. A slot stands for about
+    ``block_words`` words, or fewer in sources with less than ``LEAST_SLOTS`` times as many.
     """
     spark = sources.sparkSession
     upto = Window.orderBy("source_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sections = (sources.where("target > 0").withColumn("high", F.sum("target").over(upto))
-                .withColumn("total", F.sum("target").over(Window.partitionBy()))
-                .withColumn("blocks", F.ceil(F.col("source_size") / block_words)))
-    total = sections.agg(F.max("total")).first()[0] or 0
-    bounds = sections.agg(F.sort_array(F.collect_list(F.struct("high", "source_id", "blocks"))).alias("bounds"))
+    width = F.greatest(F.col("target") / block_words, F.lit(float(LEAST_SLOTS)))
+    sections = sources.where("target > 0").withColumn("high", F.sum(width).over(upto))
+    total = sections.agg(F.max("high")).first()[0] or 0
+    bounds = sections.agg(F.sort_array(F.collect_list(F.struct("high", "source_id"))).alias("bounds"))
     # One row that holds every source's section, for a lookup in each slot.
-    section = F.expr("filter(bounds, b -> b.high > point * total_words)[0]")
-    slots = (spark.range(round(total / block_words)).withColumnRenamed("id", "slot")
-             .withColumn("point", F.expr(f"(slot * {GOLDEN}D) % 1D")).withColumn("total_words", F.lit(float(total)))
+    section = F.expr("filter(bounds, b -> b.high > point * total_slots)[0]")
+    slots = (spark.range(math.ceil(total)).withColumnRenamed("id", "slot")
+             .withColumn("point", F.expr(f"(slot * {GOLDEN}D) % 1D")).withColumn("total_slots", F.lit(float(total)))
              .join(F.broadcast(bounds)).withColumn("section", section)
-             .select("slot", F.col("section.source_id"), F.col("section.blocks"),
-                     F.expr(f"slot div {RANK_RUN}").alias("run")))
+             .select("slot", F.col("section.source_id"), F.expr(f"slot div {RANK_RUN}").alias("run")))
     ranked = running_before(slots.withColumn("one", F.lit(1)), "source_id", "run", ["slot"], "one", "rank")
-    return ranked.select("slot", "source_id", (F.col("rank") % F.col("blocks")).alias("block"),
-                         F.expr("rank div blocks").alias("pass"))
+    return ranked.select("slot", "source_id", F.col("rank").cast("long").alias("rank"))
 
 
-def mix_segments(sized: DataFrame, sources: DataFrame, block_words: int, most: float) -> DataFrame:
+def mix_segments(sized: DataFrame, sources: DataFrame, block_words: int, most: int) -> DataFrame:
     """Which words of which document fill each slot: slot, row_id, first_word, n_words, offset."""
-    spread = sized.join(sources.select("source_id", "source"), F.expr("sized_source <=> source")).drop("source")
+    turns = stored(schedule(sources, block_words), "schedule")
+    # The source's first ``longer`` slots take one word more than the others.
+    shares = (sources.join(turns.groupBy("source_id").agg(F.count("*").alias("slots")), "source_id")
+              .withColumn("words", F.round("target").cast("long"))
+              .selectExpr("source_id", "source", "source_size", "words", "words div slots AS each",
+                          "words % slots AS longer"))
+    spread = sized.join(shares, F.expr("sized_source <=> source")).drop("source")
     placed = running_before(spread.where("size > 0").withColumn("part", F.pmod("shuffle", F.lit(1024))), "source_id",
                             "part", ["shuffle", "size", "row_id"], "size", "first")
-    cut = (placed.withColumn("block", F.explode(F.expr(
-        f"sequence(first div {block_words}, (first + size - 1) div {block_words})")))
-        .withColumn("low", F.greatest("first", F.col("block") * block_words))
-        .withColumn("high", F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words)))
-    turns = schedule(sources, block_words).where(F.col("pass") < most)
-    return cut.join(turns, ["source_id", "block"]).select(
-        "slot", "row_id", (F.col("low") - F.col("first")).alias("first_word"),
-        (F.col("high") - F.col("low")).alias("n_words"), (F.col("low") - F.col("block") * block_words).alias("offset"))
+    rank_at = lambda word: (f"if({word} < longer * (each + 1), {word} div (each + 1), "
+                            f"longer + ({word} - longer * (each + 1)) div greatest(each, 1))")
+    read = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
+            .withColumn("begin", F.expr("first + pass * source_size"))
+            .withColumn("end", F.expr("least(begin + size, words)")).where("begin < end"))
+    cut = (read.withColumn("rank", F.explode(F.expr(f"sequence({rank_at('begin')}, {rank_at('(end - 1)')})")))
+           .withColumn("slot_begin", F.expr("rank * each + least(rank, longer)"))
+           .withColumn("low", F.greatest("begin", "slot_begin"))
+           .withColumn("high", F.expr("least(end, slot_begin + each + if(rank < longer, 1, 0))")))
+    return cut.join(turns, ["source_id", "rank"]).select(
+        "slot", "row_id", (F.col("low") - F.col("begin")).alias("first_word"),
+        (F.col("high") - F.col("low")).alias("n_words"), (F.col("low") - F.col("slot_begin")).alias("offset"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:

@@ -144,3 +144,10 @@ def test_mix_follows_its_targets(stored_texts, make_docs, odd_rows):
         key = lambda r: tuple((v is None, v) for v in r)
         assert sorted(map(key, got)) == sorted(map(key, again))
     assert source_mixing.mix_sources(make_docs([])).count() == 0
+
+
+def test_small_sources_get_their_share(make_docs):
+    sizes = [20, 40, 70, 150, 200] * 12 + [60_000]
+    docs = make_docs([(i, "word " * size, "en", f"s{i:03}") for i, size in enumerate(sizes)])
+    got = source_mixing.mix_sources(docs).collect()
+    assert len(got) == len(sizes) and all(abs(r.taken - r.target) <= 1 and r.taken <= 2 * r.size for r in got)
