@@ -116,29 +116,31 @@ def mix_segments(sized: DataFrame, sources: DataFrame, block_words: int, most: i
         (F.col("high") - F.col("low")).alias("n_words"), (F.col("low") - F.col("slot_begin")).alias("offset"))
 
 
-def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words and a stable shuffling key of every row."""
+def sized_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, source, size in words, a stable shuffling key and the ``carry`` columns of every row."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return (docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("sized_source"),
-                        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
+                        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), *carry)
             .withColumn("shuffle", F.xxhash64("doc_id", "sized_source", F.lit("mix")))
             .withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2,
-                block_words: int = 64) -> DataFrame:
+                block_words: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document's words.
 
     Returns doc_id, source, size, source_size, target (the source's) and taken (words, repeats
     counted), one row per document. No document gives more than ``most`` times its size, and runs
     over the same documents agree. Null texts and texts without words have size 0 and are never
-    taken; null is a source of its own; repeated rows are mixed as separate documents. Extra columns are ignored; an empty table gives an empty result.
+    taken; null is a source of its own; repeated rows are mixed as separate documents.
+    Extra columns are ignored, except for those named in ``carry``, which the result repeats; an
+    empty table gives an empty result.
     """
-    sized = stored(sized_documents(docs), "sized")
+    sized = stored(sized_documents(docs, carry), "sized")
     targets = source_targets(sized.withColumnRenamed("sized_source", "source"), weights, share, most)
     sources = stored(targets.withColumn("source_id", F.row_number().over(
         Window.orderBy(F.col("source").asc_nulls_last()))), "sources")
     taken = mix_segments(sized, sources, block_words, most).groupBy("row_id").agg(F.sum("n_words").alias("taken"))
     return (sized.join(sources, F.expr("sized_source <=> source")).join(taken, "row_id", "left")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), *carry))

@@ -2,12 +2,13 @@
 
 Documents whose language can't be told go first, then exact and near copies. What is left is mixed
 by source weights and packed into token sequences. Each stage's result is written as Parquet in
-the shared checkpoint folder and read back as the next one's documents.
+the shared checkpoint folder and read back as the next one's documents. Stages judge rows, not
+ids: rows that repeat a doc_id or have none are documents like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.llm import exact_dedup, language_id, near_dedup, sequence_packing, source_mixing
@@ -15,6 +16,19 @@ from candlewright.llm.staging import stored
 
 #: Least share of the evidence that the best language must have.
 LEAST_SCORE = 0.5
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a stored number for every row, and the same with it as their doc_id."""
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    return rows, rows.withColumn("doc_id", F.col(ROW))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Keep the row with the least or largest ``best`` of every group; ``groups`` has _row and group."""
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg(best.getField(ROW).alias(ROW))
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,24 +37,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Rejects null texts, texts without a letter and texts that fit no language better than the
     others. Where no document names its language there is nothing to judge by, and all stay.
     """
-    model = language_id.fit_languages(docs)
+    # The sample is picked by id; texts without one take a hash in its place.
+    model = language_id.fit_languages(docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text"))))
     if not model.names:
         return docs
-    good = language_id.identify_languages(docs, model).where(
+    rows, by_row = numbered(docs)
+    good = language_id.identify_languages(by_row, model).where(
         (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return rows.join(good.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of equal texts: the one with the largest doc_id."""
+    rows, by_row = numbered(docs)
+    groups = exact_dedup.exact_duplicates(by_row).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return one_of_each(rows, groups, F.max(F.struct("doc_id", ROW))).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose sets of five-word shingles are at least 80% alike."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group whose sets of five-word shingles are at least 80% alike.
+
+    It is the one with the smallest doc_id; rows without an id come last.
+    """
+    rows, by_row = numbered(docs)
+    groups = near_dedup.near_duplicates(by_row).select(
+        F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW))
+    return one_of_each(rows, groups, first).select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +71,10 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A document appears as often as its words were taken, rounded to whole documents.
     """
-    mix = source_mixing.mix_sources(docs).where("taken > 0").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    copies = mix.groupBy("doc_id").agg(F.max("times").alias("_times"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    rows, _ = numbered(docs)
+    copies = source_mixing.mix_sources(rows, carry=(ROW,)).where("taken > 0").select(
+        ROW, F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0")
+    return (rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(docs.columns))
 
 
