@@ -79,8 +79,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences."""
-    return sequence_packing.pack_documents(docs)
+    """Pack the tokens of all documents into sequences; the result holds the token ids."""
+    return sequence_packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [("language", known_language), ("exact duplicates", one_of_each_text),

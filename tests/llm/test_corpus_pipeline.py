@@ -20,3 +20,9 @@ def test_stages_judge_rows_with_repeated_and_missing_ids(spark, make_docs):
         (1, alpha): 1, (None, beta): 1, (None, gamma): 1}
     mixed = found(corpus_pipeline.weighted_mix, make_docs([(None, alpha, "en", "a"), (None, beta, "en", "a")]))
     assert set(mixed) == {(None, alpha), (None, beta)}
+
+
+def test_packing_stage_returns_the_tokens(spark, make_docs):
+    got = corpus_pipeline.packed(spark, make_docs([(1, passage("alpha"), "en", "a"), (None, "two", "en", "a")]), "")
+    pieces = got.collect()
+    assert len(pieces) == 2 and all(len(r.ids) == 4 * r.length for r in pieces)
