@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.llm import (exact_dedup, language_id, near_dedup, ngram_scoring, quality_cnn, quality_outliers,
-                              resharding, sequence_packing, source_mixing, toxicity)
+                              ranked_search, resharding, secret_scan, sequence_packing, source_mixing, toxicity)
 from candlewright.llm.labelled import labelled_sample, remainder, scores_frame
 from candlewright.sources.tables import table_path
 
@@ -75,3 +75,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80% alike."""
     return near_dedup.near_duplicates(documents(spark, data_dir), words=4)
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    return secret_scan.secret_report(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match the words of each benchmark item."""
+    return ranked_search.rank_documents(documents(spark, data_dir),
+                                        spark.read.parquet(table_path(data_dir, "benchmark")))

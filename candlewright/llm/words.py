@@ -46,9 +46,10 @@ def row_blocks(bounds: np.ndarray, size: int):
         first = last
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words in each row."""
-    ink = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words in each row; ``gaps`` tells which bytes end a word."""
+    ink = ~gaps[data]
     opens = np.append(ink, False)
     opens[1:-1] &= ~ink[:-1]
     closes = np.append(False, ink)
