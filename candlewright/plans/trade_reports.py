@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewright.operators import entry_rules
 from candlewright.operators import trade_analytics as TA
 from candlewright.sources.tables import LEDGER_COLUMNS, read_table, trade_ledger
 
@@ -37,6 +38,11 @@ def trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.trade_summary(settled_trades(spark, data_dir))
 
 
+def entry_rule_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry bounds that earned most on each strategy's earlier markets, tested on its later ones."""
+    return entry_rules.entry_rule_search(settled_trades(spark, data_dir))
+
+
 def side_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.side_breakdown(settled_trades(spark, data_dir))
 
