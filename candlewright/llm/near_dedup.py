@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.llm.staging import stored
@@ -30,6 +30,8 @@ _FACTORS = np.random.default_rng(41).integers(1, 2**63, PERMUTATIONS, dtype=np.u
 _BLOCK_BYTES = 1 << 21
 _SHINGLES_AT_ONCE = 4096
 _BLOCK_SETS = 1000
+_FILTER_HASHES = 3
+_MAX_FILTER_BITS = 27
 
 
 def shingle_sets(column: pa.Array, words: int):
@@ -80,19 +82,45 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, schema)
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and the sorted distinct shingle hashes of every row."""
+def filter_places(doc: str, size: int) -> list[Column]:
+    """The bits of a Bloom filter of ``size`` bits that stand for a document."""
+    return [F.pmod(F.xxhash64(doc, F.lit(k)), F.lit(size)) for k in range(_FILTER_HASHES)]
+
+
+def bloom_filter(docs: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``doc`` with about 16 bits per document, 16 MB at most.
+
+    Tasks set the bits; only the finished filter reaches the driver. Beyond 8 million documents it
+    lets more and more others through, which costs time and changes no result.
+    """
+    size = 1 << min(_MAX_FILTER_BITS, max(10, (16 * docs.count()).bit_length()))
+    words = (docs.select(F.explode(F.array(*filter_places("doc", size))).alias("place"))
+             .groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow())
+    out = np.zeros(size // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def full_sets(docs: DataFrame, wanted: np.ndarray, words: int) -> DataFrame:
+    """doc_id and the sorted distinct shingle hashes of every row that the Bloom filter lets through."""
+    size = 64 * len(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def collect(batches):
         for batch in batches:
+            places = [c.to_numpy() for c in batch.columns[2:]]
+            let_in = np.logical_and.reduce([shared.value[p >> 6] >> (p & 63) & 1 for p in places])
+            batch = batch.filter(pa.array(let_in.astype(bool)))
             column = batch.column(1)
             for first in range(0, len(column), 256):
                 sets = [s.view(np.int64) for s in shingle_sets(column.slice(first, 256), words)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, 256), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        collect, "doc_id long, shingles array<long>")
+    places = [place.alias(f"place_{k}") for k, place in enumerate(filter_places("doc_id", size))]
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+            .select("doc_id", "text", *places).mapInArrow(collect, "doc_id long, shingles array<long>"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
@@ -209,8 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_pct: int = 80) -
     hubs = member.join(typical, "doc").groupBy("bucket").agg(
         F.max(F.struct("company", "doc")).getField("doc").alias("first"),
         F.min(F.struct(F.xxhash64("doc", "bucket"), "doc")).getField("doc").alias("second"))
-    sets = stored(full_sets(docs.join(member.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                            words), "sets")
+    # The texts are read where they lie and never shuffled. A few sets too many do no harm.
+    sets = stored(full_sets(docs, bloom_filter(member.select("doc").distinct()), words), "sets")
 
     stars = (member.join(hubs, "bucket").select("doc", F.explode(F.array("first", "second")).alias("hub")).where("doc <> hub")
              .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct())
