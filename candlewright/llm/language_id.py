@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewright.llm.words import LOWER, byte_buffer, row_blocks
 
@@ -21,6 +22,7 @@ UNKNOWN = "und"
 ASCII_LETTER = np.zeros(256, bool)
 ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
 LETTERS = np.where(ASCII_LETTER | (np.arange(256) > 127), LOWER, np.uint8(32))
+_ROWS_AT_ONCE = 2000
 _SEGMENT = 256
 _BLOCK_BYTES = 1 << 21
 
@@ -150,23 +152,34 @@ def fit_languages(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, sample_docs
     return LanguageModel(texts)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, held_out: Column | None = None) -> DataFrame:
-    """doc_id, held_out, lang_pred and score of every row.
+def identify_languages(docs: DataFrame, model: LanguageModel, held_out: Column | None = None,
+                       whole_rows: bool = False) -> DataFrame:
+    """doc_id, held_out, lang_pred and score of every row; with ``whole_rows`` also ``document``, all its columns.
 
     Null texts and texts without a letter are ``und`` with score 0. Where two languages need
     equally many bits, the first by name wins. With no language learned every text is ``und``.
     Repeated rows are scored alike; extra columns are ignored; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = T.StructType().add("doc_id", "long").add("held_out", "boolean").add("lang_pred", "string").add(
+        "score", "double")
+    sent = F.col("text").cast("string")
+    if whole_rows:
+        # The text travels once, as part of its row.
+        schema.add("document", docs.schema)
+        sent = F.struct(*docs.columns).alias("document")
 
     def tag(batches):
         for batch in batches:
-            names, scores = shared.value.predict(batch.column(2)) if shared.value.names else (
-                [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores)],
-                ["doc_id", "held_out", "lang_pred", "score"])
+            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(first, _ROWS_AT_ONCE)
+                document = [part.column(2)] if whole_rows else []
+                text = part.column(2).field("text").cast(pa.string()) if whole_rows else part.column(2)
+                names, scores = shared.value.predict(text) if shared.value.names else (
+                    [UNKNOWN] * part.num_rows, np.zeros(part.num_rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(names, pa.string()), pa.array(scores), *document],
+                    schema.names)
 
     held = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), F.col("text").cast("string")).mapInArrow(
-        tag, "doc_id long, held_out boolean, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), held.alias("held_out"), sent).mapInArrow(tag, schema)

@@ -40,7 +40,16 @@ class PieceIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        whole = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.whole = re.compile(f"({'|'.join(map(re.escape, whole))})") if whole else None
+        self.find = re.compile(PIECE).findall
+
+    def pieces(self, text: str) -> list[str]:
+        """Cut a text into pieces; tokens that the tokenizer takes whole, such as <|endoftext|>, come first."""
+        if not self.whole or not self.whole.search(text):
+            return self.find(text)
+        return [piece for place, part in enumerate(self.whole.split(text))
+                for piece in ([part] if place % 2 else self.find(part))]
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode all pieces of the texts that aren't known yet, in one call."""
@@ -66,11 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_len: int = MAX_LEN, w
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
 
     def cut(batches):
-        find, known = re.compile(PIECE).findall, piece_ids(tokenizer_path)
+        known = piece_ids(tokenizer_path)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part, owners, rows = batch.slice(first, 512), [], []
-                texts = [find(text or "") for text in part.column(1).to_pylist()]
+                texts = [known.pieces(text or "") for text in part.column(1).to_pylist()]
                 if len(known) > _CACHED_PIECES:
                     known.clear()
                 known.learn(texts)

@@ -17,13 +17,12 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_packed_pieces_hold_every_token(stored_texts, make_docs, odd_rows, tokenizer):
-    for docs in [stored_texts[1], make_docs([r for r in odd_rows if r[0] not in (None, 11)])]:
+    for docs in [stored_texts[1], make_docs([r for r in odd_rows if r[0] not in (None, 11)] + [
+            (20, "one!<|endoftext|> two  <|endoftext|><|endoftext|>\n <|endoftext", None, None)])]:
         rows = docs.collect()
         got = sequence_packing.pack_documents(docs).collect()
         pieces = defaultdict(list)
