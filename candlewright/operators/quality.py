@@ -148,9 +148,22 @@ def top_markets(ticks: DataFrame, k: int = 10, null_threshold: float = 0.2) -> D
     return attach_scalars(ranked, over).select("rank", "market_id", "ticks", "null_rate", "n_over_20")
 
 
+def first_ticks(ticks: DataFrame, n: int, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+    """The first ``n`` distinct rows of every market with their 0-based position.
+
+    Repeated rows share a dense rank, so every task can cut its markets to ``n`` ranks before the
+    shuffle, and only what is left is compared for repeats.
+    """
+    full_order = [*order, *[c for c in ticks.columns if c not in (*order, "market_id")]]
+    market = Window.partitionBy("market_id")
+    few = (ticks.withColumn("position", F.dense_rank().over(market.orderBy(*full_order)))
+           .where(F.col("position") <= n).dropDuplicates())
+    return few.withColumn("position", F.col("position") - 1)
+
+
 def opening_profile(ticks: DataFrame, n: int = 20) -> DataFrame:
-    """Price behaviour by position over the first ``n`` ticks of every market."""
-    first = with_position(ticks).where(F.col("position") < n).withColumn(
+    """Price behaviour by position over the first ``n`` distinct ticks of every market."""
+    first = first_ticks(ticks, n).withColumn(
         "spread", F.col("yes_price") + F.col("no_price") - F.lit(1.0))
     stats = first.groupBy("position").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("yes_price").alias("yes_mean"),

@@ -23,7 +23,7 @@ from candlewright.operators.scoring import score_with_saved
 from candlewright.operators.ticks import FEATURE_COLUMNS, earliest_resolution, resolve_labels, serving_features
 from candlewright.plans.backtests import market_outcomes
 from candlewright.plans.tick_reports import config_rows, tick_history_load
-from candlewright.sources.stored import read_if_exists
+from candlewright.sources.stored import output_path, read_if_exists
 from candlewright.sources.tables import distinct_ticks, model_runs, resolutions, saved_models, strategy_configs
 
 LOG = logging.getLogger(__name__)
@@ -145,16 +145,18 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "brier double, accuracy double")
 
 
-def model_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit every ML strategy, evaluate it on its holdout and return one model_runs record per fit.
+def model_training_run(spark: SparkSession, data_dir: str, path: str | None = None,
+                       algorithm: str | None = None) -> DataFrame:
+    """Fit every ML strategy, evaluate it on its holdout, save the models and append their run records.
 
-    ``trained_at`` is the latest tick time of the training rows, so a rerun
-    over the same data gives the same records.  Use :func:`append_model_runs`
-    to add them to the run table.  With ``model_dir`` each fitted pipeline is
-    saved under ``model_dir/<model_id>``.
+    Each fitted pipeline is saved as ``path/models/<model_id>`` and its record appended to the run
+    table ``path/runs``; the records of this run are returned. ``trained_at`` is the latest tick
+    time of the training rows, so a rerun over the same data gives the same models and adds no
+    record. Name an ``algorithm`` to train its strategies only.
     """
+    path = path or output_path(spark, "training", data_dir)
     records = []
-    for cfg, fit, rows in fit_all(spark, data_dir):
+    for cfg, fit, rows in fit_all(spark, data_dir, algorithm):
         train = rows.where(F.col("role") == "train")
         test = rows.where(F.col("role") == "test")
         trained_at = train.agg(F.max("datetime")).collect()[0][0] or dt.datetime(1970, 1, 1)
@@ -170,15 +172,16 @@ def model_training_run(spark: SparkSession, data_dir: str, model_dir: str | None
                                    "features": list(cfg["features"]), "params": M.params_of(cfg["params_json"])},
                                   sort_keys=True)
         model_id = f"{cfg['config_id']}_{trained_at:%Y%m%d_%H%M%S_%f}"
-        if model_dir is not None:
-            fit["model"].write().overwrite().save(os.path.join(model_dir, model_id))
+        fit["model"].write().overwrite().save(f"{path}/models/{model_id}")
         records.append((model_id, cfg["config_id"], cfg["algorithm"],
                         trained_at, list(cfg["features"]), fit["rows"], test.count(), metrics, importance,
                         model_config))
-    return spark.createDataFrame(records, "model_id string, config_id string, algorithm string, trained_at timestamp, "
+    runs = spark.createDataFrame(records, "model_id string, config_id string, algorithm string, trained_at timestamp, "
                                           "feature_names array<string>, training_rows bigint, test_rows bigint, "
                                           "metrics map<string,double>, feature_importance map<string,double>, "
                                           "model_config string")
+    append_model_runs(runs, f"{path}/runs")
+    return runs
 
 
 def append_model_runs(runs: DataFrame, path: str) -> None:

@@ -198,7 +198,7 @@ def top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.opening_profile(distinct_ticks(spark, data_dir))
+    return Q.opening_profile(candle_ticks(spark, data_dir))
 
 
 def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
