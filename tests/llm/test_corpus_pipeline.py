@@ -26,3 +26,22 @@ def test_packing_stage_returns_the_tokens(spark, make_docs):
     got = corpus_pipeline.packed(spark, make_docs([(1, passage("alpha"), "en", "a"), (None, "two", "en", "a")]), "")
     pieces = got.collect()
     assert len(pieces) == 2 and all(len(r.ids) == 4 * r.length for r in pieces)
+
+
+def test_stages_on_stored_tables_with_clashing_names(spark, make_docs, odd_rows, tmp_path):
+    docs = make_docs(odd_rows)
+    for name in ("row", "_row", "document", "file", "group"):
+        docs = docs.withColumnRenamed({"row": "size", "_row": "part", "document": "bucket", "file": "score"}.get(
+            name, "none"), name)
+    docs.repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for place, (_, work) in enumerate(corpus_pipeline.STAGES[:-1]):
+        before = {r.text for r in rows.collect()}
+        result = work(spark, rows, "")
+        assert result.columns == rows.columns
+        result.write.parquet(str(tmp_path / str(place)))
+        rows = spark.read.parquet(str(tmp_path / str(place)))
+        assert {r.text for r in rows.collect()} <= before and not rows.isEmpty()
+        assert work(spark, rows.limit(0), "").isEmpty()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.where("length > 1").count() > 0 and packed.count() == packed.select("sequence_id", "offset").distinct().count()
