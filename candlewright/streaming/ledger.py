@@ -1,14 +1,14 @@
 """Streaming exits: stop-losses and settlement of open trades as ticks and outcomes arrive.
 
-Trades, ticks and outcome records are read as three streams, put into one
-envelope and grouped by market into ``applyInPandasWithState``.  The state of a
-market holds its open trades, its quoted ticks and its outcome records; each
-trigger closes what it can: a trade with a stop tick exits at the first such
-tick (a stop takes precedence over settlement), and once the market's merged
-outcome is decided the remaining trades settle and the ticks leave the state.
-No event is too late: nothing is discarded or timed out by its age.
-Closed trades go to a Parquet file sink, which commits each micro-batch
-exactly once, so no trade appears twice across a restart.
+Trades, ticks and outcome records are read as three streams, put into one envelope and grouped by
+market into ``applyInPandasWithState``.  The state of a market holds its open trades, its quoted
+ticks, its outcome records and what these make of the trades so far.  The three streams share a
+watermark, the time up to which all of them have arrived.  Once it passes a market's outcome,
+nothing can change its trades any more: they are written as closed and the state is removed.  So
+the result depends on the events alone, not on how they were split into triggers.
+
+Closed trades go to a Parquet file sink, which commits each micro-batch exactly once.  Trades of
+markets that still wait for the watermark when the input ends are read from the stored state.
 """
 
 from __future__ import annotations
@@ -33,7 +33,12 @@ ENVELOPE = ("market_id string, kind string, t timestamp, trade_id string, strate
             "g boolean, b boolean")
 OUTPUT = ("trade_id string, market_id string, strategy_id string, exit_reason string, exit_price double, "
           "resolved_yes boolean, resolved_at timestamp, pnl double")
-STATE = "tick_times binary, tick_prices binary, doc string"
+#: ``exits`` lists the trades that close by the events so far, in the fields of EXIT.
+STATE = "tick_times binary, tick_prices binary, doc string, exits string"
+EXIT = ("trade_id string, strategy_id string, exit_reason string, exit_price double, resolved_yes boolean, "
+        "resolved_us long, pnl double")
+#: How much later than newer events of its own stream an event may arrive.
+LATENESS = "1 hour"
 
 
 def _envelope(trades: DataFrame, ticks: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -99,39 +104,16 @@ def _records(rows: pd.DataFrame) -> list[dict]:
     return out
 
 
-def close_market(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply stops and settlement to one market's open trades; emit each closed trade once.
-
-    Ticks wait in state as long as no trade of the market has settled, so trades, ticks and
-    outcomes may come in any order up to then. Settlement removes them. What stays is the outcome,
-    for trades that come even later, and the ids of closed trades, so that repeats close nothing.
-    """
-    (market_id,) = key
-    kept = state.get if state.exists else (b"", b"", '{"trades": {}, "outcomes": [], "closed": []}')
-    times, prices, doc = [np.frombuffer(kept[0], np.int64)], [np.frombuffer(kept[1])], json.loads(kept[2])
-    closed = set(doc["closed"])
-    for pdf in batches:
-        ticks = pdf[(pdf["kind"] == "tick") & pdf["t"].notna()]
-        times.append(ticks["t"].to_numpy("datetime64[us]").astype(np.int64))
-        prices.append(ticks["yes_price"].to_numpy(np.float64))
-        for r in _records(pdf[pdf["kind"] == "trade"]):
-            if r["trade_id"] not in closed:
-                doc["trades"].setdefault(r["trade_id"], {
-                    k: r[k] for k in ("t", "strategy_id", "side", "yes_price", "no_price", "stake", "delta")})
-        for r in _records(pdf[pdf["kind"] == "outcome"]):
-            record = {"t": r["t"], "candle_ts": r["candle_ts"] and int(r["candle_ts"]),
-                      "g": r["g"] if r["g"] is None else bool(r["g"]), "b": r["b"] if r["b"] is None else bool(r["b"])}
-            if None not in (record["t"], record["candle_ts"]) and record not in doc["outcomes"]:
-                doc["outcomes"].append(record)
-    times, prices = np.concatenate(times), np.concatenate(prices)
+def exits(doc: dict, times: np.ndarray, prices: np.ndarray) -> list[dict]:
+    """Exit of every trade that closes by the events so far; a stop takes precedence over settlement."""
     settle_yes, resolved_at = merged_outcome(doc["outcomes"])
     out = []
-    for trade_id, tr in list(doc["trades"].items()):
+    for trade_id, tr in doc["trades"].items():
         stop, stake = _stop_exit(tr, times, prices), tr["stake"]
         if stop is not None:
             at, price = stop
             pnl = None if stake is None else stake * (price / tr["yes_price"]) - stake
-            out.append((trade_id, market_id, tr["strategy_id"], "stop_loss", price, None, at, pnl))
+            end = {"exit_reason": "stop_loss", "exit_price": price, "resolved_yes": None, "resolved_us": at}
         elif settle_yes is not None:
             side_yes = (tr["side"] or "").upper() == "YES"
             price = tr["yes_price"] if side_yes else tr["no_price"]
@@ -141,40 +123,83 @@ def close_market(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
                 pnl = stake * (1.0 / price) * (1.0 - FEE) - stake if price else None
             else:
                 pnl = -stake
-            out.append((trade_id, market_id, tr["strategy_id"], "resolved", None, settle_yes, resolved_at, pnl))
+            end = {"exit_reason": "resolved", "exit_price": None, "resolved_yes": settle_yes,
+                   "resolved_us": resolved_at}
         else:
             continue
-        del doc["trades"][trade_id]
-        doc["closed"].append(trade_id)
-    if settle_yes is not None and doc["closed"]:
-        times, prices = times[:0], prices[:0]
-    state.update((times.tobytes(), prices.tobytes(), json.dumps(doc)))
-    if out:
-        frame = pd.DataFrame(out, columns=["trade_id", "market_id", "strategy_id", "exit_reason", "exit_price",
-                                           "resolved_yes", "resolved_at", "pnl"])
-        frame["resolved_at"] = pd.to_datetime(frame["resolved_at"], unit="us", utc=True)
-        yield frame
+        out.append({"trade_id": trade_id, "strategy_id": tr["strategy_id"], **end, "pnl": pnl})
+    return out
+
+
+def close_market(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Collect one market's events; once the watermark has passed its outcome, emit the closed trades.
+
+    Repeated events have no effect.  A market without a decided outcome stays in state.
+    """
+    (market_id,) = key
+    if state.hasTimedOut:
+        found = json.loads(state.get[3])
+        state.remove()
+        if found:
+            frame = pd.DataFrame(found).assign(market_id=market_id)
+            frame["resolved_at"] = pd.to_datetime(frame["resolved_us"], unit="us", utc=True)
+            yield frame[[c.split()[0] for c in OUTPUT.split(", ")]]
+        return
+    kept = state.get if state.exists else (b"", b"", '{"trades": {}, "outcomes": []}', "[]")
+    times, prices, doc = [np.frombuffer(kept[0], np.int64)], [np.frombuffer(kept[1])], json.loads(kept[2])
+    for pdf in batches:
+        ticks = pdf[(pdf["kind"] == "tick") & pdf["t"].notna()]
+        times.append(ticks["t"].to_numpy("datetime64[us]").astype(np.int64))
+        prices.append(ticks["yes_price"].to_numpy(np.float64))
+        for r in _records(pdf[pdf["kind"] == "trade"]):
+            doc["trades"].setdefault(r["trade_id"], {
+                k: r[k] for k in ("t", "strategy_id", "side", "yes_price", "no_price", "stake", "delta")})
+        for r in _records(pdf[pdf["kind"] == "outcome"]):
+            record = {"t": r["t"], "candle_ts": r["candle_ts"] and int(r["candle_ts"]),
+                      "g": r["g"] if r["g"] is None else bool(r["g"]), "b": r["b"] if r["b"] is None else bool(r["b"])}
+            if None not in (record["t"], record["candle_ts"]) and record not in doc["outcomes"]:
+                doc["outcomes"].append(record)
+    times, prices = np.concatenate(times), np.concatenate(prices)
+    state.update((times.tobytes(), prices.tobytes(), json.dumps(doc), json.dumps(exits(doc, times, prices))))
+    settle_yes, resolved_at = merged_outcome(doc["outcomes"])
+    if settle_yes is not None:
+        state.setTimeoutTimestamp(max(resolved_at // 1000, state.getCurrentWatermarkMs()) + 1)
+
+
+def waiting_exits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Closed trades of the markets that are still in the stream's state, by the events so far."""
+    held = spark.read.format("statestore").load(checkpoint)
+    rows = held.select(F.col("key.market_id").alias("market_id"),
+                       F.inline(F.from_json("value.groupState.exits", f"array<struct<{EXIT}>>")))
+    return rows.withColumn("resolved_at", F.timestamp_micros("resolved_us"))
 
 
 def ledger_stream(spark: SparkSession, data_dir: str, base: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Closed trades (stopped or settled) of the open ledger trades, emitted once each."""
+                  max_files_per_trigger: int | None = None, lateness: str = LATENESS) -> DataFrame:
+    """Closed trades (stopped or settled) of the open ledger trades, one row each.
+
+    Within a stream, events may arrive ``lateness`` after newer ones; later than that, events of
+    markets that all streams have passed are ignored.
+    """
     use_rocksdb_state(spark)
     folder = job_folder(spark, "ledger_stream", data_dir, base)
-    out_path = os.path.join(folder, "closed")
+    out_path, checkpoint = os.path.join(folder, "closed"), os.path.join(folder, "checkpoint")
     deltas = strategy_configs(spark, data_dir).select(F.col("config_id").alias("strategy_id"), "stop_loss_delta")
-    trades = (clean_doubles(stream_table(spark, data_dir, "trade_ledger", max_files_per_trigger))
-              .where(F.col("exit_reason").isNull() & F.col("pnl").isNull())
-              .join(deltas, "strategy_id", "left"))
-    ticks = (clean_doubles(stream_table(spark, data_dir, "candle_ticks", max_files_per_trigger))
+
+    def arriving(table: str, time: str) -> DataFrame:
+        return stream_table(spark, data_dir, table, max_files_per_trigger).withWatermark(time, lateness)
+
+    # Closed trades count for the watermark too; a filter that reads the time column stays above it.
+    still_open = F.when(F.col("opened_at").isNotNull(), F.col("exit_reason").isNull() & F.col("pnl").isNull())
+    trades = clean_doubles(arriving("trade_ledger", "opened_at")).where(still_open).join(deltas, "strategy_id", "left")
+    ticks = (clean_doubles(arriving("candle_ticks", "datetime"))
              .where(F.col("yes_price").isNotNull() & F.col("no_price").isNotNull())
              .select("market_id", "datetime", round6("yes_price").alias("yes_price"),
                      round6("no_price").alias("no_price")))
-    outcomes = stream_table(spark, data_dir, "resolutions", max_files_per_trigger)
-    closed = _envelope(trades, ticks, outcomes).groupBy("market_id").applyInPandasWithState(
-        close_market, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+    closed = _envelope(trades, ticks, arriving("resolutions", "resolved_at")).groupBy(
+        "market_id").applyInPandasWithState(close_market, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     query = (closed.writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", os.path.join(folder, "checkpoint")).outputMode("append")
-             .trigger(availableNow=True).start())
+             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     run_to_completion(query)
-    return spark.read.parquet(out_path)
+    written = spark.read.schema(OUTPUT).parquet(out_path)
+    return written.unionByName(waiting_exits(spark, checkpoint).select(*written.columns))

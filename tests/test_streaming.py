@@ -1,5 +1,7 @@
 """Streams against their batch twins, including a restart from the checkpoint."""
 
+import datetime as dt
+import itertools
 import os
 
 import pandas as pd
@@ -67,7 +69,6 @@ TIME_COLUMN = {"trade_ledger": "opened_at", "candle_ticks": "datetime", "resolut
 
 def write_time_chunks(spark, src_dir, dst_dir, chunks, start, stop):
     """Append chunks start..stop-1 of each table, cut at common time bounds, oldest first."""
-    import datetime as dt
     tables = {n: spark.read.parquet(os.path.join(src_dir, f"{n}.parquet")) for n in TIME_COLUMN}
     lo = min(t.agg({TIME_COLUMN[n]: "min"}).collect()[0][0] for n, t in tables.items())
     hi = max(t.agg({TIME_COLUMN[n]: "max"}).collect()[0][0] for n, t in tables.items())
@@ -118,7 +119,7 @@ class MarketState:
     """The part of Spark's group state that the ledger uses, held in memory."""
 
     def __init__(self):
-        self.get = None
+        self.get, self.hasTimedOut, self.due = None, False, None
 
     @property
     def exists(self):
@@ -127,6 +128,15 @@ class MarketState:
     def update(self, value):
         self.get = value
 
+    def remove(self):
+        self.get = None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, ms):
+        self.due = ms
+
 
 def ledger_events(*events):
     """Made-up events of one market: a 10:00 trade at 0.62 with stop delta 0.15, quotes, and a YES outcome."""
@@ -145,22 +155,65 @@ STOP = ("tick", "2024-01-01 10:20", {"yes_price": 0.47})
 LOWER = ("tick", "2024-01-01 10:30", {"yes_price": 0.4})
 
 
-@pytest.mark.parametrize("triggers, reason, pnl", [
-    ([[OUTCOME], [TRADE]], "resolved", 1 / 0.62 * 0.98 - 1),
-    ([[CALM], [OUTCOME], [TRADE], [TRADE, OUTCOME]], "resolved", None),
-    ([[TRADE, CALM], [OUTCOME], [TRADE], [OUTCOME]], "resolved", None),
-    ([[TRADE], [CALM], [LATE_OUTCOME], [TRADE, LATE_OUTCOME]], "resolved", None),
-    ([[LOWER, STOP], [OUTCOME], [TRADE], [TRADE, STOP]], "stop_loss", 0.47 / 0.62 - 1),
-    ([[TRADE, LOWER, STOP, CALM], [TRADE, STOP], [OUTCOME], [TRADE, OUTCOME]], "stop_loss", 0.47 / 0.62 - 1)])
-def test_ledger_closes_a_trade_once_in_any_order(triggers, reason, pnl):
-    state, closed = MarketState(), []
-    for events in triggers:
-        for frame in LS.close_market(("m",), iter([ledger_events(*events)]), state):
-            closed += frame.to_dict("records")
-    assert [(r["trade_id"], r["exit_reason"]) for r in closed] == [("t1", reason)]
-    if pnl is not None:
+def every_split(events):
+    """The events in every order, cut into triggers at every place."""
+    for order in itertools.permutations(events):
+        for cuts in itertools.product([False, True], repeat=len(events) - 1):
+            triggers = [[order[0]]]
+            for event, cut in zip(order[1:], cuts):
+                if cut:
+                    triggers.append([])
+                triggers[-1].append(event)
+            yield triggers
+
+
+@pytest.mark.parametrize("events, reason, pnl", [
+    ([TRADE, OUTCOME], "resolved", 1 / 0.62 * 0.98 - 1),
+    ([TRADE, CALM, OUTCOME, OUTCOME], "resolved", 1 / 0.62 * 0.98 - 1),
+    ([TRADE, TRADE, LATE_OUTCOME, CALM], "resolved", 1 / 0.62 * 0.98 - 1),
+    ([TRADE, LOWER, STOP, OUTCOME], "stop_loss", 0.47 / 0.62 - 1)])
+def test_ledger_closes_a_trade_alike_for_every_order_and_split(events, reason, pnl):
+    for triggers in every_split(events):
+        state = MarketState()
+        for batch in triggers:
+            assert not list(LS.close_market(("m",), iter([ledger_events(*batch)]), state))
+        assert state.due > pd.Timestamp("2024-01-01 11:00").value // 1_000_000
+        state.hasTimedOut = True
+        closed = pd.concat(LS.close_market(("m",), iter([]), state)).to_dict("records")
+        assert [(r["trade_id"], r["exit_reason"]) for r in closed] == [("t1", reason)]
         assert closed[0]["pnl"] == pytest.approx(pnl)
-    assert state.get[0] == state.get[1] == b""
+        assert not state.exists
+
+
+def test_ledger_stream_waits_for_ticks_that_come_after_the_outcome(spark, tmp_path):
+    """Made-up market: its trade and outcome are read two triggers before the tick that stops the trade."""
+    data = str(tmp_path / "data")
+    at = lambda minute: dt.datetime(2024, 1, 1, 10, minute, tzinfo=dt.timezone.utc)
+    stored = {n: spark.read.parquet(os.path.join(folder("sf0.001"), f"{n}.parquet")).schema for n in TIME_COLUMN}
+
+    def add(table, **values):
+        row = [values.get(c) for c in stored[table].names]
+        spark.createDataFrame([row], stored[table]).coalesce(1).write.mode("append").parquet(f"{data}/{table}.parquet")
+
+    spark.createDataFrame([("s", 0.15)], "config_id string, stop_loss_delta double").write.parquet(
+        f"{data}/strategy_configs.parquet")
+    add("trade_ledger", trade_id="t1", market_id="m", strategy_id="s", side="YES", opened_at=at(0), yes_price=0.62,
+        no_price=0.38, stake=1.0)
+    add("resolutions", market_id="m", candle_ts=1, resolved_yes_gamma=True, resolved_at=at(30))
+    for minute, price in ((5, 0.6), (20, 0.4), (10, 0.47)):
+        add("candle_ticks", market_id="m", datetime=at(minute), yes_price=price, no_price=1 - price)
+    got = LS.ledger_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1).collect()
+    assert [(r["exit_reason"], r["exit_price"]) for r in got] == [("stop_loss", 0.47)]
+    # Much later events of another market carry the watermark past the outcome: same result, no state.
+    later = at(0) + dt.timedelta(days=1)
+    add("candle_ticks", market_id="n", datetime=later, yes_price=0.5, no_price=0.5)
+    add("trade_ledger", trade_id="t2", market_id="n", strategy_id="s", exit_reason="resolved", pnl=1.0, opened_at=later)
+    add("resolutions", market_id="o", candle_ts=2, resolved_at=later)
+    again = LS.ledger_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1).collect()
+    assert again == got
+    (checkpoint,) = (tmp_path / "s").glob("*/checkpoint")
+    assert "m" not in {r[0] for r in spark.read.format("statestore").load(str(checkpoint)).select(
+        "key.market_id").collect()}
 
 
 def test_tick_stream_equals_batch_sampler(spark, tmp_path):
