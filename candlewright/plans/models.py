@@ -242,17 +242,25 @@ def trades_of_scores(scored: DataFrame, configs: DataFrame) -> DataFrame:
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored ticks through entry gates, trades, stop-loss exits and settlement: one 20-column ledger.
 
-    Each trade rests on a model saved before it.  A stop at a tick before settlement takes
-    precedence; trades of markets without a decided outcome and no stop stay open.
+    Each trade rests on a model saved before it.
     """
-    trades = trades_of_scores(score_ticks(spark, data_dir), strategy_configs(spark, data_dir))
-    ticks = distinct_ticks(spark, data_dir)
+    return ledger_of_scores(score_ticks(spark, data_dir), strategy_configs(spark, data_dir),
+                            distinct_ticks(spark, data_dir), market_outcomes(spark, data_dir))
+
+
+def ledger_of_scores(scored: DataFrame, configs: DataFrame, ticks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The 20-column ledger of the trades that scored ticks give.
+
+    A stop at a tick before settlement takes precedence; trades of markets without a decided
+    outcome and no stop stay open.
+    """
+    trades = trades_of_scores(scored, configs)
     quoted = ticks.select("market_id", "datetime", round6("yes_price").alias("yes_price"),
                           round6("no_price").alias("no_price"))
     stops = L.stop_loss_exits(trades, quoted).select(
         "trade_id", F.col("exit_at").alias("_stop_at"), F.col("exit_price").alias("_stop_px"),
         F.col("pnl").alias("_stop_pnl"))
-    settled = L.settle_trades(trades, market_outcomes(spark, data_dir)).join(stops, "trade_id", "left")
+    settled = L.settle_trades(trades, outcomes).join(stops, "trade_id", "left")
     stopped = F.col("_stop_at").isNotNull() & (F.col("resolved_at").isNull() | (F.col("_stop_at") <= F.col("resolved_at")))
     spot = (ticks.groupBy("market_id", F.col("datetime").alias("opened_at"))
                  .agg(F.max("btc_binance").alias("btc_usd")))
