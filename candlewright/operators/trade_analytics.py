@@ -27,8 +27,6 @@ EDGE_BUCKET_EDGES = B.decimal_edges(1, 15, 1)
 PROB_BUCKET_EDGES = B.decimal_edges(40, 95, 5)
 # Edge buckets of the time-by-edge grid: 0.01, 0.03, ..., 0.15.
 GRID_EDGE_EDGES = B.decimal_edges(1, 15, 2)
-# Largest number of strategies compared pairwise in one report.
-MAX_PAIRWISE_STRATEGIES = 64
 
 
 def is_win(pnl: str = "pnl") -> Column:
@@ -370,89 +368,48 @@ def shared_markets(trades: DataFrame) -> DataFrame:
                       F.coalesce("pnl", F.lit(0.0)).alias("pnl"), "win_rate")
 
 
-def _strategy_list(candles: DataFrame) -> list[str]:
-    """Distinct strategies (a handful, one per configured strategy), size-checked."""
-    values = [r[0] for r in candles.select("strategy").distinct()
-              .limit(MAX_PAIRWISE_STRATEGIES + 1).collect()]
-    if len(values) > MAX_PAIRWISE_STRATEGIES:
-        raise ValueError(f"more than {MAX_PAIRWISE_STRATEGIES} strategies to compare pairwise")
-    return sorted(values)
+def _market_pairs(candles: DataFrame) -> DataFrame:
+    """P&L a and b of every two strategies a < b on each market that both traded.
 
-
-def _wide_market_pnl(candles: DataFrame, strategies: list[str]) -> DataFrame:
-    """One row per market with one P&L column per strategy (s0, s1, ...)."""
-    return candles.groupBy("market_id").agg(*[
-        F.max(F.when(F.col("strategy") == s, F.col("pnl"))).alias(f"s{i}") for i, s in enumerate(strategies)])
+    Each market's results come together once; a market has at most one per strategy.
+    """
+    results = candles.where(F.col("pnl").isNotNull()).groupBy("market_id").agg(
+        F.sort_array(F.collect_list(F.struct("strategy", "pnl"))).alias("_all"))
+    first = results.select("_all", F.posexplode("_all").alias("_i", "_a"))
+    both = first.select("_a", F.explode(F.slice("_all", F.col("_i") + 2, F.size("_all"))).alias("_b"))
+    return both.select(F.col("_a.strategy").alias("strategy_a"), F.col("_b.strategy").alias("strategy_b"),
+                       F.col("_a.pnl").alias("a"), F.col("_b.pnl").alias("b"))
 
 
-def _pair_corr(a: Column, b: Column) -> Column:
-    both = a.isNotNull() & b.isNotNull()
-    x, y = F.when(both, a), F.when(both, b)
-    return F.when(F.count_if(both) >= 2,
-                  F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
+def _pair_corr() -> Column:
+    return F.when(F.count(F.lit(1)) >= 2,
+                  F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b")))
 
 
 def head_to_head(candles: DataFrame) -> DataFrame:
-    """Pairwise comparison of strategies a < b on markets both traded.
-
-    Per-market P&L is pivoted to one row per market (one column per strategy),
-    then every pair is aggregated in a single pass; no per-market pairs are
-    materialised.
-    """
-    strategies = _strategy_list(candles)
-    wide = _wide_market_pnl(candles, strategies)
-    pairs = [(i, j) for i in range(len(strategies)) for j in range(i + 1, len(strategies))]
-    if not pairs:
-        return candles.sparkSession.createDataFrame(
-            [], "strategy_a string, strategy_b string, n bigint, corr double, both_win bigint, "
-                "both_lose bigint, a_better bigint, b_better bigint")
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(f"s{i}"), F.col(f"s{j}")
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"n_{i}_{j}"), _pair_corr(a, b).alias(f"c_{i}_{j}"),
-                 F.count_if(both & (a > 0) & (b > 0)).alias(f"w_{i}_{j}"),
-                 F.count_if(both & (a < 0) & (b < 0)).alias(f"l_{i}_{j}"),
-                 F.count_if(both & (a > b)).alias(f"a_{i}_{j}"),
-                 F.count_if(both & (b > a)).alias(f"b_{i}_{j}")]
-    one = wide.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(strategies[i]).alias("strategy_a"), F.lit(strategies[j]).alias("strategy_b"),
-                              F.col(f"n_{i}_{j}").alias("n"), F.col(f"c_{i}_{j}").alias("corr"),
-                              F.col(f"w_{i}_{j}").alias("both_win"), F.col(f"l_{i}_{j}").alias("both_lose"),
-                              F.col(f"a_{i}_{j}").alias("a_better"), F.col(f"b_{i}_{j}").alias("b_better"))
-                     for i, j in pairs])
-    return one.select(F.explode(rows).alias("r")).select("r.*").where(F.col("n") > 0)
+    """Pairwise comparison of strategies a < b on markets both traded."""
+    a, b = F.col("a"), F.col("b")
+    return _market_pairs(candles).groupBy("strategy_a", "strategy_b").agg(
+        F.count(F.lit(1)).alias("n"), _pair_corr().alias("corr"),
+        F.count_if((a > 0) & (b > 0)).alias("both_win"), F.count_if((a < 0) & (b < 0)).alias("both_lose"),
+        F.count_if(a > b).alias("a_better"), F.count_if(b > a).alias("b_better"))
 
 
 def strategy_correlation(candles: DataFrame) -> DataFrame:
     """Pearson matrix of per-market P&L over the markets every strategy traded (diagonal 1)."""
-    strategies = _strategy_list(candles)
-    schema = "strategy_a string, strategy_b string, corr double"
-    if not strategies:
-        return candles.sparkSession.createDataFrame([], schema)
-    wide = _wide_market_pnl(candles, strategies)
-    all_present = F.lit(True)
-    for i in range(len(strategies)):
-        all_present = all_present & F.col(f"s{i}").isNotNull()
-    shared = wide.where(all_present)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i in range(len(strategies)):
-        aggs.append(F.stddev_samp(f"s{i}").alias(f"sd_{i}"))
-        for j in range(i + 1, len(strategies)):
-            aggs.append(F.try_divide(F.covar_samp(f"s{i}", f"s{j}"),
-                                     F.stddev_samp(f"s{i}") * F.stddev_samp(f"s{j}")).alias(f"c_{i}_{j}"))
-    one = shared.agg(*aggs)
-    entries = []
-    for i, a in enumerate(strategies):
-        for j, b in enumerate(strategies):
-            if i == j:
-                value = F.when((F.col("_n") >= 2) & (F.col(f"sd_{i}") > 0), F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                value = F.when(F.col("_n") >= 2, F.col(f"c_{lo}_{hi}"))
-            entries.append(F.struct(F.lit(a).alias("strategy_a"), F.lit(b).alias("strategy_b"),
-                                    value.cast("double").alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    names = candles.agg(F.collect_set("strategy").alias("_names"))
+    traded = candles.where(F.col("pnl").isNotNull()).groupBy("market_id").agg(F.count(F.lit(1)).alias("_n"))
+    everywhere = attach_scalars(traded, names).where(F.col("_n") == F.size("_names")).select("market_id")
+    shared = candles.join(everywhere, "market_id", "left_semi")
+    own = shared.groupBy(F.col("strategy").alias("_low"), F.col("strategy").alias("_high")).agg(
+        F.when(F.stddev_samp("pnl") > 0, F.lit(1.0)).alias("corr"))
+    pairs = _market_pairs(shared).groupBy(F.col("strategy_a").alias("_low"), F.col("strategy_b").alias("_high")).agg(
+        _pair_corr().alias("corr"))
+    matrix = names.select("_names", F.explode("_names").alias("strategy_a")).select(
+        "strategy_a", F.explode("_names").alias("strategy_b"))
+    return (matrix.withColumn("_low", F.least("strategy_a", "strategy_b"))
+            .withColumn("_high", F.greatest("strategy_a", "strategy_b"))
+            .join(own.unionByName(pairs), ["_low", "_high"], "left").select("strategy_a", "strategy_b", "corr"))
 
 
 def ensemble_agreement(candles: DataFrame) -> DataFrame:
