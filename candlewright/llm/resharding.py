@@ -96,19 +96,20 @@ def assign_blocks(blocks: list[tuple[int, int, int]], capacities: list[int], mov
 
 
 def reshard(docs: DataFrame, old_shard: Column, shards: int, capacities: list[int] | None = None,
-            blocks_per_shard: int = BLOCKS_PER_SHARD, move_cost=None) -> DataFrame:
+            blocks_per_shard: int = BLOCKS_PER_SHARD, move_cost=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Move documents from their old shards to ``shards`` new ones, moving the fewest bytes.
 
     Returns doc_id, size (UTF-8 bytes of the text, plus 1; a null text has none), text_crc32,
     old_shard, shard and slot (gapless from 0 within the shard). ``capacities`` defaults to near
     equal sizes. A null old shard counts as shard 0. Repeated rows are placed as often as they
-    occur; extra columns are ignored; an empty table gives an empty result. Only the sizes of
-    blocks, at most shards times ``blocks_per_shard``, reach the driver.
+    occur; extra columns are ignored, except for those named in ``carry``, which the result
+    repeats; an empty table gives an empty result. Only the sizes of blocks, at most shards times
+    ``blocks_per_shard``, reach the driver.
     """
     spark, text = docs.sparkSession, F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = stored(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard"))
+        F.crc32(text).alias("text_crc32"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard"), *carry)
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(blocks_per_shard)).cast("int")), "sizes")
     found = rows.groupBy("old_shard", "block").agg(F.sum("size"), F.count("*")).collect()
     sizes = [tuple(row[:3]) for row in found]
@@ -123,17 +124,23 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, capacities: list[in
     inside = Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32")
     return (rows.withColumn("place", F.row_number().over(inside) - 1).join(moves, ["old_shard", "block"])
             .select("doc_id", "size", "text_crc32", "old_shard", "shard",
-                    (F.col("before") + F.col("place")).alias("slot")))
+                    (F.col("before") + F.col("place")).alias("slot"), *carry))
 
 
-def rewrite_affected(docs: DataFrame, placement: DataFrame, target: str) -> list[int]:
+def rewrite_affected(docs: DataFrame, placement: DataFrame, target: str, row: str = "doc_id") -> list[int]:
     """Write the shards that gain or lose documents to ``target``, partitioned by shard.
 
-    Returns the shards written; all others keep their files. ``docs`` and ``placement`` are
-    joined by doc_id, which must be unique here. A shard is written by several tasks.
+    Returns the shards written; all others keep their files. ``row`` names the column by which
+    ``docs`` and ``placement`` are joined. It must be set and unique in every row: where doc_id
+    is not, number the rows in a stored column and have :func:`reshard` carry it. A table that
+    breaks this raises an error before anything is written. A shard is written by several tasks.
     """
+    total, named = docs.agg(F.count("*"), F.count(row)).first()
+    repeated = docs.groupBy(row).count().where("count > 1").limit(1).count()
+    if named < total or repeated:
+        raise ValueError(f"{row} does not tell the rows apart; carry a row number through reshard")
     moved = placement.where("shard <> old_shard")
-    affected = sorted(row[0] for row in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect())
-    (docs.join(placement.where(F.col("shard").isin(affected)).select("doc_id", "shard"), "doc_id")
+    affected = sorted(shard for (shard,) in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect())
+    (docs.join(placement.where(F.col("shard").isin(affected)).select(row, "shard"), row)
      .write.partitionBy("shard").parquet(target))
     return affected

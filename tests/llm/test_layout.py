@@ -109,6 +109,18 @@ def test_only_affected_shards_are_written(spark, make_docs, tmp_path):
     assert back.count() == placement.where("shard < 2").count()
 
 
+def test_shards_are_rewritten_whole_where_documents_have_no_id(spark, make_docs, tmp_path):
+    docs = make_docs([(i if i % 3 else None, "x" * (i % 7), "en", str(i % 2)) for i in range(60)]).select(
+        "*", F.monotonically_increasing_id().alias("row")).checkpoint()
+    placement = resharding.reshard(docs, F.col("source").cast("int"), 3, carry=("row",))
+    written = resharding.rewrite_affected(docs, placement, str(tmp_path / "new"), row="row")
+    assert written == [0, 1, 2]
+    back = spark.read.parquet(str(tmp_path / "new")).select("row", "text", "shard").collect()
+    assert sorted(r["row"] for r in back) == sorted(r["row"] for r in docs.collect())
+    with pytest.raises(ValueError):
+        resharding.rewrite_affected(docs, placement, str(tmp_path / "other"))
+
+
 def expected_targets(rows, share=1.5, most=2.0):
     sizes = Counter()
     for r in rows:

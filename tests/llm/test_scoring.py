@@ -178,3 +178,30 @@ def test_languages_on_held_out_documents(spark, sf_dir, make_docs, odd_rows):
     assert all(0 <= r.score <= 1 for r in found.values())
     nothing = language_id.fit_languages(make_docs([]))
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_quality_score_equals_a_plain_evaluation():
+    """Made-up texts, each scored alone: the score follows from its chunks and repeats."""
+    random = np.random.default_rng(3)
+    texts = ["", None, "a", "word " * 40, "x" * 81, "é" * 30] + [
+        "".join(random.choice(list("abcd \n"), size)) for size in (5, 80, 81, 300, 1000)]
+    model = quality_cnn.ByteCnn()
+    model.weights[-1] = 2.0
+
+    def plain(text):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        if not len(data):
+            return 1 / (1 + np.exp(-float(model.bias)))
+        padded = np.append(data, np.zeros(quality_cnn.CHUNK, np.uint8))
+        strongest = np.max([sum(model.filters[k, padded[at + k]] for k in range(quality_cnn.CHUNK))
+                            for at in range(0, len(data), quality_cnn.STRIDE)], 0)
+        echo = 0.0
+        for at in range(0, len(data) - quality_cnn.ECHO_SPAN + 1, quality_cnn.ECHO_SPAN):
+            if at >= max(quality_cnn.LAGS):
+                window = data[at:at + quality_cnn.ECHO_SPAN]
+                echo = max(echo, *(np.mean(window == data[at - lag:at - lag + len(window)]) for lag in quality_cnn.LAGS))
+        total = np.tanh(strongest) @ model.weights[:-1] + echo * model.weights[-1] + model.bias
+        return 1 / (1 + np.exp(-total))
+
+    for text in texts:
+        assert model.score(pa.array([text], pa.string()))[0] == pytest.approx(plain(text), abs=1e-5)
