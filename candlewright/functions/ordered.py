@@ -161,6 +161,20 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     return out_df.drop(BLOCK, *[f"_loc_{o}" for o in columns], *[f"_in_{o}" for o in columns])
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str],
+                num_blocks: int | None = None, block_width: float | None = None) -> DataFrame:
+    """Add ``out = largest source value at or before the row`` within each key (NULLs are passed over)."""
+    blocks = with_blocks(df, keys, order, num_blocks, block_width)
+    local_w = (Window.partitionBy(BLOCK, *keys).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = blocks.select("*", *[F.max(src).over(local_w).alias(f"_loc_{out}") for out, src in columns.items()])
+    highs = blocks.groupBy(*keys, BLOCK).agg(*[F.max(src).alias(f"_in_{out}") for out, src in columns.items()])
+    carry_w = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = highs.select(*keys, BLOCK, *[F.max(f"_in_{out}").over(carry_w).alias(f"_in_{out}") for out in columns])
+    joined = _join_on_keys(local, carry, keys)
+    return joined.select(*df.columns, *[F.greatest(f"_loc_{out}", f"_in_{out}").alias(out) for out in columns])
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
                     num_blocks: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation (position q*(n-1) of the sorted values).

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewright.functions.columns import EXCHANGES, attach_scalars, epoch_seconds
+from candlewright.functions.columns import EXCHANGES, PRICE_COLUMNS, attach_scalars, epoch_seconds
 from candlewright.functions.ordered import HOUR_S, forward_fill
 from candlewright.sources.decode import series_interval, series_underlying
 
@@ -120,3 +120,21 @@ def sample_ticks(markets: DataFrame, quotes: DataFrame, spot: DataFrame, feed: D
     out = (grid.join(yes_no, ["market_id", "k"], "left").join(spots, ["underlying", "g"], "left"))
     return out.select("market_id", F.timestamp_seconds("g").alias("datetime"), "yes_price", "no_price",
                       *[f"btc_{x}" for x in EXCHANGES])
+
+
+def price_staleness(markets: DataFrame, quotes: DataFrame, spot: DataFrame, feed: DataFrame) -> DataFrame:
+    """Mean and greatest age of the prices that sampled ticks hold, per market and price column.
+
+    The same sampling as :func:`sample_ticks`, holding the receive time of each price instead of the
+    price.  ``stalest_at`` is the earliest tick with the greatest age.
+    """
+    received = {"price": F.col("recv_ts")}
+    held = sample_ticks(markets, quotes.withColumns(received), spot.withColumns(received), feed)
+    ages = held.unpivot(["market_id", "datetime"], PRICE_COLUMNS, "price_column", "_since").where(
+        F.col("_since").isNotNull()).withColumn("_age", F.unix_micros("datetime") - F.unix_micros("_since"))
+    stalest = F.max(F.struct(F.col("_age").alias("age"), (-F.unix_micros("datetime")).alias("before")))
+    return (ages.groupBy("market_id", "price_column")
+            .agg(F.count(F.lit(1)).alias("ticks"), F.avg("_age").alias("_mean"), stalest.alias("_worst"))
+            .select("market_id", "price_column", "ticks", (F.col("_mean") / 1e6).alias("mean_age"),
+                    (F.col("_worst.age") / 1e6).alias("max_age"),
+                    F.timestamp_micros(-F.col("_worst.before")).alias("stalest_at")))

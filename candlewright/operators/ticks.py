@@ -188,6 +188,12 @@ def feature_view(ticks: DataFrame, resolutions: DataFrame) -> DataFrame:
     return out.join(consts, "market_id", "left")
 
 
+def training_rows(view: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled rows of :func:`feature_view` that have both prices and a Binance move."""
+    return quoted(view).where(F.col("pct_change_binance").isNotNull()).join(labels, "market_id").select(
+        "market_id", "datetime", "candle_ts", "interval_s", *FEATURE_COLUMNS, "label", "label_source")
+
+
 def serving_features(ticks: DataFrame, interval_s: int = 300) -> DataFrame:
     """Stateless 22-feature vector per quoted tick, as used for live scoring.
 
@@ -195,14 +201,21 @@ def serving_features(ticks: DataFrame, interval_s: int = 300) -> DataFrame:
     opens.  Any NULL, NaN or zero-divisor result becomes 0, except
     ``prev_rel_volume``, which becomes 1.
     """
-    rows = ticks.where(F.col("yes_price").isNotNull() & F.col("no_price").isNotNull())
+    return quoted(ticks).select("market_id", "datetime", *serving_columns(interval_s))
+
 
+def quoted(ticks: DataFrame) -> DataFrame:
+    """Ticks with both prices."""
+    return ticks.where(F.col("yes_price").isNotNull() & F.col("no_price").isNotNull())
+
+
+def serving_columns(interval_s: int = 300) -> list[Column]:
+    """The features of :func:`serving_features` as expressions over a tick's own columns."""
     def z(c: Column) -> Column:
         return F.coalesce(c.cast("double"), F.lit(0.0))
 
     secs = F.floor(epoch_seconds("datetime")).cast("long")
     cols = [
-        "market_id", "datetime",
         (F.lit(interval_s) - F.pmod(secs, F.lit(interval_s))).cast("int").alias("time_remaining"),
         z(F.col("yes_price")).alias("yes_price"), z(F.col("no_price")).alias("no_price"),
         z(F.col("yes_price") + F.col("no_price") - F.lit(1.0)).alias("spread"),
@@ -216,7 +229,32 @@ def serving_features(ticks: DataFrame, interval_s: int = 300) -> DataFrame:
     cols += [z(F.col("prev_body_pct")).alias("prev_body_pct"), z(F.col("prev_wick_ratio")).alias("prev_wick_ratio"),
              F.coalesce(F.col("prev_rel_volume").cast("double"), F.lit(1.0)).alias("prev_rel_volume"),
              z(F.col("prev_green")).alias("prev_green")]
-    return rows.select(*cols)
+    return cols
+
+
+def feature_skew(ticks: DataFrame, resolutions: DataFrame, tolerance: float = 0.000001) -> DataFrame:
+    """How far live scoring and training differ on the same tick, one row per feature.
+
+    Counts the quoted ticks inside their market's window, those without a training value
+    (``missing``) and those whose two values differ by more than ``tolerance``; the mean and the
+    largest difference are over all ticks with a training value.
+    """
+    opens = candle_opens(ticks)
+    moved = pct_change(ticks, opens).withColumnsRenamed({f"pct_change_{x}": f"_t_pct_change_{x}" for x in EXCHANGES})
+    constants = candle_constants(ticks, opens)
+    rows = quoted(time_remaining(moved, earliest_resolution(resolutions))).join(
+        constants.withColumnsRenamed({c: f"_t_{c}" for c in constants.columns if c != "market_id"}), "market_id")
+    own = {"time_remaining": F.col("tr_first_tick"), "yes_price": F.col("yes_price"), "no_price": F.col("no_price"),
+           "spread": F.col("yes_price") + F.col("no_price") - F.lit(1.0)}
+    # Both values side by side, then one pass over the ticks for all features.
+    trained = rows.select(*[c.alias(f"_t_{name}") for name, c in own.items()],
+                          *[c for c in rows.columns if c.startswith("_t_")], *serving_columns())
+    gaps = trained.select(*[F.abs(F.col(f"_t_{c}") - F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+    found = gaps.agg(F.array(*[F.struct(
+        F.lit(c).alias("feature"), F.count(F.lit(1)).alias("ticks"), F.count_if(F.col(c).isNull()).alias("missing"),
+        F.count_if(F.col(c) > tolerance).alias("differing"), F.avg(c).alias("mean_abs_diff"),
+        F.max(c).cast("double").alias("max_abs_diff")) for c in FEATURE_COLUMNS]).alias("features"))
+    return found.select(F.inline("features"))
 
 
 def latest_rows(ticks: DataFrame) -> DataFrame:

@@ -15,10 +15,12 @@ from candlewright.functions.columns import (FEE, STAKE, attach_scalars, epoch_se
 from candlewright.functions.ordered import HOUR_S, forward_fill, running_totals
 from candlewright.operators import ledger as L
 from candlewright.operators import lookup as LK
+from candlewright.operators import replays as RP
 from candlewright.operators.ticks import TICK_ORDER, earliest_resolution
 from candlewright.plans.tick_reports import HISTORY_CTE, TICKS_CTE, tick_history_load
+from candlewright.plans.trade_reports import settled_trades
 from candlewright.sources.stored import newest, output_path, read_if_exists
-from candlewright.sources.tables import distinct_ticks, resolutions, strategy_configs, trade_ledger
+from candlewright.sources.tables import candle_ticks, distinct_ticks, resolutions, strategy_configs, trade_ledger
 
 PRICE_FIELDS = ["yes_price", "no_price", "btc_binance", "btc_coinbase", "btc_kraken",
                 "open_btc_binance", "open_btc_coinbase", "open_btc_kraken"]
@@ -145,9 +147,24 @@ def stop_loss_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = trade_ledger(spark, data_dir)
     deltas = strategy_configs(spark, data_dir).select(F.col("config_id").alias("strategy_id"), "stop_loss_delta")
     trades = ledger.join(F.broadcast(deltas), "strategy_id")
-    ticks = distinct_ticks(spark, data_dir).select("market_id", "datetime", round6("yes_price").alias("yes_price"),
-                                                   round6("no_price").alias("no_price"))
-    return L.stop_loss_exits(trades, ticks)
+    return L.stop_loss_exits(trades, quotes(spark, data_dir))
+
+
+def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market, time and both prices of every stored tick, rounded to 6 decimals; repeated rows stay."""
+    return candle_ticks(spark, data_dir).select("market_id", "datetime", round6("yes_price").alias("yes_price"),
+                                                round6("no_price").alias("no_price"))
+
+
+def stop_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stop-loss distance, and none, would have made of every strategy's YES trades."""
+    return RP.stop_loss_sweep(trade_ledger(spark, data_dir), quotes(spark, data_dir), market_outcomes(spark, data_dir))
+
+
+def fill_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each strategy would have earned with its orders filled some seconds later."""
+    return RP.fill_delay_backtest(settled_trades(spark, data_dir), quotes(spark, data_dir),
+                                  earliest_resolution(resolutions(spark, data_dir)))
 
 
 def resolution_log_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

@@ -53,6 +53,11 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.serving_features(distinct_ticks(spark, data_dir))
 
 
+def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where live scoring sees other feature values than training did for the same tick."""
+    return TK.feature_skew(distinct_ticks(spark, data_dir), resolutions(spark, data_dir))
+
+
 def latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.latest_tick(distinct_ticks(spark, data_dir))
 
@@ -71,13 +76,11 @@ def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Features come from the stored ticks of markets with an outcome record; the
     label is the market's training label (venue, else bar, else spot, else
-    price).  Rows keep every tick; each strategy drops rows with NULLs in its
-    own features when it is fitted.
+    price).  Every tick counts for the features; only then do ticks without both
+    prices or a Binance move go.  Each strategy drops rows with NULLs in its
+    other features when it is fitted.
     """
-    view = feature_view(spark, data_dir)
-    labels = resolve_labels(spark, data_dir)
-    return view.join(labels, "market_id").select(
-        "market_id", "datetime", "candle_ts", "interval_s", *TK.FEATURE_COLUMNS, "label", "label_source")
+    return TK.training_rows(feature_view(spark, data_dir), resolve_labels(spark, data_dir))
 
 
 def config_rows(spark: SparkSession, data_dir: str) -> list:

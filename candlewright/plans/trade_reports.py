@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewright.operators import entry_rules
+from candlewright.operators import entry_rules, replays
 from candlewright.operators import trade_analytics as TA
 from candlewright.sources.tables import LEDGER_COLUMNS, read_table, trade_ledger
 
@@ -43,6 +43,11 @@ def entry_rule_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_rules.entry_rule_search(settled_trades(spark, data_dir))
 
 
+def strategy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst drawdown and most stake tied up, per strategy and for all together."""
+    return replays.strategy_risk(trade_ledger(spark, data_dir))
+
+
 def side_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.side_breakdown(settled_trades(spark, data_dir))
 
