@@ -27,7 +27,7 @@ from candlewright.streaming.common import job_folder, run_to_completion, stream_
 BAR_FALLBACK_S = 290
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     found = read_if_exists(spark, path)
     return spark.createDataFrame([], schema) if found is None else found
 
@@ -115,9 +115,17 @@ def tick_stream(spark: SparkSession, data_dir: str, base: str | None = None,
              .trigger(availableNow=True).start())
     run_to_completion(query)
     markets.unpersist()
+    return sampled_ticks(spark, out)
+
+
+def sampled_ticks(spark: SparkSession, path: str, first_hour: int | None = None,
+                  last_hour: int | None = None) -> DataFrame:
+    """The newest sample of every hour that the tick stream wrote, or only of a range of hours."""
     columns = ("market_id string, datetime timestamp, yes_price double, no_price double, btc_binance double, "
                "btc_coinbase double, btc_kraken double")
-    ticks = spark.read.schema(f"{columns}, batch int, hour int").parquet(out)
+    ticks = spark.read.schema(f"{columns}, batch int, hour int").parquet(path)
+    if first_hour is not None:
+        ticks = ticks.where(F.col("hour").between(first_hour, last_hour))
     newest = ticks.groupBy("hour").agg(F.max("batch").alias("batch"))
     return ticks.join(newest, ["hour", "batch"]).drop("hour", "batch")
 
@@ -129,37 +137,44 @@ def candle_stream(spark: SparkSession, data_dir: str, base: str | None = None,
     The venue outcome releases a market as soon as a decisive poll arrives;
     without one, the bar outcome releases it once polls are seen 290 s past the
     window close.  A market is released once.
+
+    Prices come from a tick stream of its own.  A batch of polls reads the sampled ticks of the hours
+    in which the markets that it releases were open, and no others.
     """
     from candlewright.plans import candles as C
 
     folder = job_folder(spark, "candle_stream", data_dir, base)
-    staged, out = os.path.join(folder, "polls"), os.path.join(folder, "candles")
-    released_path = os.path.join(folder, "released")
-    rows = C.assemble_candles(spark, data_dir)
-    consts = C.market_constants(spark, data_dir).select("market_id", "candle_ts", "resolved_yes_binance")
+    tick_stream(spark, data_dir, folder, max_files_per_trigger)
+    ticks = os.path.join(job_folder(spark, "tick_stream", data_dir, folder), "ticks")
+    clock, out = os.path.join(folder, "clock"), os.path.join(folder, "candles")
+    released_path, constants_path = os.path.join(folder, "released"), os.path.join(folder, "constants")
     windows = AL.market_windows(D.decode_markets(read_table(spark, data_dir, "market_polls")))
+    constants = C.market_constants(spark, data_dir).join(windows.select("market_id", "interval_s"), "market_id")
+    constants.write.mode("overwrite").parquet(constants_path)
+    known = spark.read.schema(constants.schema).parquet(constants_path)
+    closes = F.col("candle_ts") + F.col("interval_s")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(staged, batch_id))
-        polls = spark.read.parquet(staged).where(F.col("batch") <= batch_id).drop("batch")
-        latest = polls.agg(F.max("polled_at").alias("_now"))
-        venue = D.venue_resolution(polls).where(F.col("resolved_yes_gamma").isNotNull()).select("market_id")
-        late = (attach_scalars(windows.join(consts.drop("candle_ts"), "market_id"), latest)
-                .where((F.col("resolved_yes_binance").isNotNull())
-                       & (epoch_seconds("_now") >= F.col("candle_ts") + F.col("interval_s") + BAR_FALLBACK_S))
-                .select("market_id"))
-        ready = venue.unionByName(late).distinct()
+        batch.agg(F.max("polled_at").alias("polled_at")).write.mode("overwrite").parquet(_batch_path(clock, batch_id))
+        now = spark.read.parquet(clock).where(F.col("batch") <= batch_id).agg(F.max("polled_at").alias("_now"))
+        venue = D.venue_resolution(batch).where(F.col("resolved_yes_gamma").isNotNull()).select("market_id")
+        late = attach_scalars(known.where(F.col("resolved_yes_binance").isNotNull()), now).where(
+            epoch_seconds("_now") >= closes + BAR_FALLBACK_S).select("market_id")
         done = _read_or_empty(spark, released_path, "market_id string, batch int").where(F.col("batch") < batch_id)
-        new = ready.join(done, "market_id", "left_anti").persist()
-        rows.join(new, "market_id", "left_semi").write.mode("overwrite").parquet(_batch_path(out, batch_id))
-        new.write.mode("overwrite").parquet(_batch_path(released_path, batch_id))
+        new = (known.join(venue.unionByName(late), "market_id", "left_semi")
+               .join(done, "market_id", "left_anti").persist())
+        first, last = new.agg(F.min("candle_ts"), F.max(closes)).collect()[0]
+        if first is not None:
+            open_ticks = sampled_ticks(spark, ticks, first // HOUR_S, last // HOUR_S)
+            C.candle_rows(open_ticks, new).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+            new.select("market_id").write.mode("overwrite").parquet(_batch_path(released_path, batch_id))
         new.unpersist()
 
     polls_stream = stream_table(spark, data_dir, "market_polls", max_files_per_trigger)
     query = (polls_stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     run_to_completion(query)
-    return _read_or_empty(spark, out, "market_id string").drop("batch")
+    return _read_or_empty(spark, out, C.candle_rows(sampled_ticks(spark, ticks), known).schema).drop("batch")
 
 
 def signal_stream(spark: SparkSession, data_dir: str, base: str | None = None,

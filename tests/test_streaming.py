@@ -6,11 +6,15 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlewright.plans import backtests as BT
+from candlewright.plans import candles as C
 from candlewright.plans import raw_feeds as RF
 from candlewright.plans import tick_reports as T
+from candlewright.sources.tables import CANDLE_COLUMNS
 from candlewright.streaming import ledger as LS
+from candlewright.streaming import pipelines as SP
 from candlewright.streaming import state_tables as ST
 from tests.support import rows_of_spark
 
@@ -240,6 +244,29 @@ def test_tick_stream_over_several_triggers_equals_batch_sampler(spark, tmp_path,
     same(got, C.sample_ticks(spark, d), cols)
 
 
+def test_candle_stream_over_several_triggers_equals_batch(spark, tmp_path):
+    """Every market with a venue outcome, or a bar outcome 290 s old, comes out once with the rows of the batch job."""
+    data = str(tmp_path / "data")
+    split_copy(spark, folder("odd"), data, ["feed_messages", "market_polls", "bar_payloads"], parts=2)
+    got = SP.candle_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1)
+    now = spark.read.parquet(os.path.join(data, "market_polls.parquet")).agg({"polled_at": "max"}).collect()[0][0]
+    venue = {r.market_id for r in RF.venue_resolution(spark, data).collect() if r.resolved_yes_gamma is not None}
+    seconds = {"5m": 300, "15m": 900, "1h": 3600, "7d": 604800}
+    closed = {m.market_id for m in RF.decode_markets(spark, data).collect()
+              if m.candle_ts + seconds[m.series.rsplit("-", 1)[1]] + 290 <= now.replace(tzinfo=dt.timezone.utc).timestamp()}
+    want = C.assemble_candles(spark, data).where(F.col("market_id").isin(*(venue | closed)))
+    same(got, want, want.columns)
+    assert not got.isEmpty()
+    again = SP.candle_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1)
+    assert again.count() == got.count()
+
+
+def test_candle_stream_before_any_outcome_is_empty(spark, tmp_path):
+    """The polls of this table end before the first market has been closed for 290 s."""
+    got = SP.candle_stream(spark, folder("sf0.001"), base=str(tmp_path))
+    assert got.isEmpty() and got.columns == CANDLE_COLUMNS
+
+
 def test_signal_stream_trades_pass_their_rules(spark, tmp_path):
     from candlewright.streaming import pipelines as P
     trades = P.signal_stream(spark, folder("sf0.01"), base=str(tmp_path)).collect()
