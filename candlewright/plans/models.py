@@ -31,6 +31,9 @@ LOGISTIC = "logistic_regression"
 BOOSTED = "boosted_trees"
 MODEL_COLUMNS = ["model_id", "config_id", "algorithm", "trained_at", "feature_names", "training_rows", "test_rows",
                  "metrics", "feature_importance", "model_config"]
+RUN_SCHEMA = ("model_id string, config_id string, algorithm string, trained_at timestamp, feature_names array<string>, "
+              "training_rows bigint, test_rows bigint, metrics map<string,double>, "
+              "feature_importance map<string,double>, model_config string")
 
 
 def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +44,18 @@ def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.join(labels, "market_id").join(starts, "market_id")
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled feature rows with config_id and role ('train'/'test') for every ML config."""
-    return M.training_split(labelled_feature_rows(spark, data_dir), strategy_configs(spark, data_dir),
-                            FEATURE_COLUMNS)
+def split_rows(spark: SparkSession, data_dir: str, config_ids: list[str] | None = None,
+               markets: DataFrame | None = None) -> DataFrame:
+    """Labelled feature rows with config_id and role ('train'/'test') for every ML config.
+
+    Name ``config_ids`` or ``markets`` (market_id) to take only those.
+    """
+    rows, configs = labelled_feature_rows(spark, data_dir), strategy_configs(spark, data_dir)
+    if markets is not None:
+        rows = rows.join(markets, "market_id", "left_semi")
+    if config_ids is not None:
+        configs = configs.where(F.col("config_id").isin(config_ids))
+    return M.training_split(rows, configs, FEATURE_COLUMNS)
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +103,15 @@ def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
 
 
-def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None):
+def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None, config_ids: list[str] | None = None,
+            markets: DataFrame | None = None):
     """Fit every accepted ML config on its training rows; yields (config, fit, split rows of the config).
 
     Fits are cached per session, config and input-file fingerprint, so the
     scoring, backtest and training-run jobs of one session fit each strategy once.
+    Fits on named ``markets`` are not cached.
     """
-    split = split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    split = split_rows(spark, data_dir, config_ids, markets).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = {r[0] for r in split.select("config_id").distinct().collect()}
     fingerprint = _inputs_fingerprint(spark, data_dir)
     try:
@@ -107,14 +120,15 @@ def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None):
                 continue
             rows = split.where(F.col("config_id") == cfg["config_id"])
             key = (fingerprint, cfg["config_id"], cfg["params_json"], tuple(cfg["features"]))
-            fit = _FIT_CACHE.get(key)
+            fit = _FIT_CACHE.get(key) if markets is None else None
             if fit is None:
                 try:
                     fit = _fit(cfg, rows.where(F.col("role") == "train"))
                 except Exception:  # one failed fit must not stop the other strategies
                     LOG.exception("The fit of strategy %s failed; it gives no model", cfg["config_id"])
                     continue
-                _FIT_CACHE[key] = fit
+                if markets is None:
+                    _FIT_CACHE[key] = fit
             yield cfg, fit, rows
     finally:
         split.unpersist()
@@ -146,17 +160,19 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_training_run(spark: SparkSession, data_dir: str, path: str | None = None,
-                       algorithm: str | None = None) -> DataFrame:
+                       algorithm: str | None = None, config_ids: list[str] | None = None,
+                       markets: DataFrame | None = None) -> DataFrame:
     """Fit every ML strategy, evaluate it on its holdout, save the models and append their run records.
 
     Each fitted pipeline is saved as ``path/models/<model_id>`` and its record appended to the run
     table ``path/runs``; the records of this run are returned. ``trained_at`` is the latest tick
     time of the training rows, so a rerun over the same data gives the same models and adds no
-    record. Name an ``algorithm`` to train its strategies only.
+    record. Name an ``algorithm`` or ``config_ids`` to train those strategies only, and ``markets``
+    to train on theirs.
     """
     path = path or output_path(spark, "training", data_dir)
     records = []
-    for cfg, fit, rows in fit_all(spark, data_dir, algorithm):
+    for cfg, fit, rows in fit_all(spark, data_dir, algorithm, config_ids, markets):
         train = rows.where(F.col("role") == "train")
         test = rows.where(F.col("role") == "test")
         trained_at = train.agg(F.max("datetime")).collect()[0][0] or dt.datetime(1970, 1, 1)
@@ -176,10 +192,7 @@ def model_training_run(spark: SparkSession, data_dir: str, path: str | None = No
         records.append((model_id, cfg["config_id"], cfg["algorithm"],
                         trained_at, list(cfg["features"]), fit["rows"], test.count(), metrics, importance,
                         model_config))
-    runs = spark.createDataFrame(records, "model_id string, config_id string, algorithm string, trained_at timestamp, "
-                                          "feature_names array<string>, training_rows bigint, test_rows bigint, "
-                                          "metrics map<string,double>, feature_importance map<string,double>, "
-                                          "model_config string")
+    runs = spark.createDataFrame(records, RUN_SCHEMA)
     append_model_runs(runs, f"{path}/runs")
     return runs
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from candlewright.functions.columns import attach_scalars, clean_doubles, epoch_seconds
 from candlewright.functions.ordered import HOUR_S
 from candlewright.operators import align as AL
+from candlewright.operators import lookup as LK
 from candlewright.sources import decode as D
 from candlewright.sources.stored import read_if_exists
 from candlewright.sources.tables import read_table, strategy_configs
@@ -203,38 +204,48 @@ def signal_stream(spark: SparkSession, data_dir: str, base: str | None = None,
 
 def retrain_stream(spark: SparkSession, data_dir: str, base: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """On newly resolved candles, refresh the lookup table and retrain the strategies that are due.
+    """On newly resolved markets, refresh the lookup table and retrain the strategies that are due.
 
-    A config is due once the distinct markets resolved since its last fit
-    reach its ``retrain_every_n_candles``.  Lookup tables are written as
-    numbered versions; run records are appended to the run table, skipping
-    model ids already recorded, so a replayed batch adds nothing twice.
+    A strategy is due once as many markets have resolved since its last fit as its
+    ``retrain_every_n_candles`` says; only those are fitted, on the markets resolved so far.  The lookup
+    keeps the tick and YES counts of its cells per batch, so a batch reads the ticks of its new markets
+    only.  Lookup tables are written as numbered versions.  Returns the run records.
     """
     from candlewright.plans import models as MP
-    from candlewright.plans.backtests import build_lookup
+    from candlewright.plans.tick_reports import tick_history_load
 
     folder = job_folder(spark, "retrain_stream", data_dir, base)
     staged, runs_path = os.path.join(folder, "resolved"), os.path.join(folder, "model_runs")
-    lookup_path = os.path.join(folder, "lookup")
-    configs = [c for c in MP._ml_configs(spark, data_dir)]
+    counts_path, lookup_path = os.path.join(folder, "cell_counts"), os.path.join(folder, "lookup")
+    every = {c["config_id"]: c["retrain_every_n_candles"] or 1 for c in MP._ml_configs(spark, data_dir)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("market_id").distinct().write.mode("overwrite").parquet(_batch_path(staged, batch_id))
-        seen = spark.read.parquet(staged)
-        build_lookup(spark, data_dir).write.mode("overwrite").parquet(os.path.join(lookup_path, f"version={batch_id}"))
-        runs = _read_or_empty(spark, runs_path, "config_id string, batch int")
-        due = []
-        for cfg in configs:
-            last = runs.where(F.col("config_id") == cfg["config_id"]).agg(F.max("batch")).collect()[0][0]
-            since = seen if last is None else seen.where(F.col("batch") > last)
-            if since.select("market_id").distinct().count() >= (cfg["retrain_every_n_candles"] or 1):
-                due.append(cfg["config_id"])
+        before = _read_or_empty(spark, staged, "market_id string, batch int").where(F.col("batch") < batch_id)
+        (batch.select("market_id").distinct().join(before, "market_id", "left_anti")
+         .write.mode("overwrite").parquet(_batch_path(staged, batch_id)))
+        seen = spark.read.parquet(staged).where(F.col("batch") <= batch_id)
+
+        history = tick_history_load(spark, data_dir).join(seen.where(F.col("batch") == batch_id), "market_id", "left_semi")
+        cells = LK.with_cells(LK.lookup_training_rows(history), "time_remaining", "pct_change")
+        (cells.groupBy("time_bucket", "pct_index").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("yes"))
+         .write.mode("overwrite").parquet(_batch_path(counts_path, batch_id)))
+        (spark.read.parquet(counts_path).where(F.col("batch") <= batch_id).groupBy("time_bucket", "pct_index")
+         .agg(F.sum("n").alias("n"), (F.sum("yes") / F.sum("n")).alias("prob_yes"))
+         .write.mode("overwrite").parquet(os.path.join(lookup_path, f"version={batch_id}")))
+
+        runs = _read_or_empty(spark, runs_path, "config_id string, batch int").where(F.col("batch") < batch_id)
+        last = dict(runs.groupBy("config_id").agg(F.max("batch")).collect())
+        if not every:
+            return
+        waiting = seen.agg(*[F.count_if(F.col("batch") > last.get(c, -1)) for c in every]).collect()[0]
+        due = [c for c, n in zip(every, waiting) if n >= every[c]]
         if due:
-            records = MP.model_training_run(spark, data_dir).where(F.col("config_id").isin(due))
+            records = MP.model_training_run(spark, data_dir, os.path.join(folder, "training"), config_ids=due,
+                                            markets=seen.select("market_id"))
             records.write.mode("overwrite").parquet(_batch_path(runs_path, batch_id))
 
     resolved = stream_table(spark, data_dir, "resolutions", max_files_per_trigger)
     query = (resolved.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     run_to_completion(query)
-    return _read_or_empty(spark, runs_path, "model_id string").drop("batch")
+    return _read_or_empty(spark, runs_path, MP.RUN_SCHEMA).drop("batch")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from candlewright.operators import lookup as LK
 from candlewright.plans import backtests as BT
 from candlewright.plans import candles as C
 from candlewright.plans import raw_feeds as RF
@@ -267,6 +268,35 @@ def test_candle_stream_before_any_outcome_is_empty(spark, tmp_path):
     assert got.isEmpty() and got.columns == CANDLE_COLUMNS
 
 
+def test_retrain_stream_fits_what_is_due(spark, tmp_path):
+    """Outcomes come in two files: one strategy is due after each, one only after both, one never."""
+    data = str(tmp_path / "data")
+    source = folder("odd")
+    for name in ("candle_ticks", "legacy_ticks"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    records = spark.read.parquet(f"{source}/resolutions.parquet")
+    # The second file repeats the first one's markets.
+    first = records.where(F.xxhash64("market_id") % 2 == 0)
+    n_first, n_all = (df.select("market_id").distinct().count() for df in (first, records))
+    for part in (first, records):
+        part.coalesce(1).write.mode("append").parquet(f"{data}/resolutions.parquet")
+    configs = spark.read.parquet(f"{source}/strategy_configs.parquet")
+    one = configs.where("algorithm = 'logistic_regression'").orderBy("config_id").limit(1).drop(
+        "config_id", "retrain_every_n_candles", "min_training_rows")
+    limits = spark.createDataFrame([("often", 1, 10), ("late", n_all, 10), ("never", n_all + 1, 10)],
+                                   "config_id string, retrain_every_n_candles int, min_training_rows int")
+    one.crossJoin(limits).select(configs.columns).write.parquet(f"{data}/strategy_configs.parquet")
+
+    got = SP.retrain_stream(spark, data, base=str(tmp_path / "s"), max_files_per_trigger=1)
+    runs = sorted((r.config_id, r.training_rows + r.test_rows) for r in got.collect())
+    assert [c for c, _ in runs] == ["late", "often", "often"] and 0 < n_first < n_all
+    assert runs[0][1] == runs[2][1] > runs[1][1]
+
+    versions = spark.read.parquet(os.path.join(SP.job_folder(spark, "retrain_stream", data, str(tmp_path / "s")), "lookup"))
+    rows = BT.lookup_rows(spark, data).join(records, "market_id", "left_semi")
+    same(versions.where("version = 1"), LK.fit_lookup(rows), ["time_bucket", "pct_index", "n", "prob_yes"])
+
+
 def test_signal_stream_trades_pass_their_rules(spark, tmp_path):
     from candlewright.streaming import pipelines as P
     trades = P.signal_stream(spark, folder("sf0.01"), base=str(tmp_path)).collect()
