@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,8 @@ from candlewright.operators.ticks import FEATURE_COLUMNS, earliest_resolution, r
 from candlewright.plans.backtests import market_outcomes
 from candlewright.plans.tick_reports import config_rows, tick_history_load
 from candlewright.sources.stored import output_path, read_if_exists
-from candlewright.sources.tables import distinct_ticks, model_runs, resolutions, saved_models, strategy_configs
+from candlewright.sources.tables import (distinct_ticks, model_runs, resolutions, saved_models, strategy_configs,
+                                         table_path)
 
 LOG = logging.getLogger(__name__)
 LOGISTIC = "logistic_regression"
@@ -91,16 +91,16 @@ _INPUT_TABLES = ["candle_ticks", "legacy_ticks", "resolutions", "strategy_config
 
 
 def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Session id plus size and modification time of every input file (cheap listing, no data read)."""
+    """Session id plus size and modification time of every input file, on any storage (a listing, no data read)."""
     stamp = []
     for name in _INPUT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        paths = [path] if os.path.isfile(path) else (
-            [os.path.join(r, f) for r, _, fs in os.walk(path) for f in fs] if os.path.isdir(path) else [])
-        for fp in sorted(paths):
-            st = os.stat(fp)
-            stamp.append((fp, st.st_size, st.st_mtime_ns))
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = storage.listFiles(path, True) if storage.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            stamp.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return spark.sparkContext.applicationId, data_dir, tuple(sorted(stamp))
 
 
 def fit_all(spark: SparkSession, data_dir: str, algorithm: str | None = None, config_ids: list[str] | None = None,

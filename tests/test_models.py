@@ -1,5 +1,6 @@
 """Model jobs against independent NumPy solutions and hand-computed metrics."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -81,6 +82,35 @@ def test_training_split_shares_and_cap(spark):
         assert n_train == int(0.8 * n)
 
 
+def test_training_split_by_hand(spark):
+    """Twelve ticks of two markets: the newest eleven count, one lacks a feature, and ten split 8 to 2."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(m, start + dt.timedelta(seconds=s), 300 if m == "early" else 600, 0.5, 0.5, None if (m, s) == ("late", 1) else 1.0, 1)
+            for m in ("late", "early") for s in range(6)]
+    ticks = spark.createDataFrame(rows, "market_id string, datetime timestamp, candle_ts long, yes_price double, "
+                                        "no_price double, move double, label int")
+    configs = spark.createDataFrame(
+        [("split", "ml", ["move"], 11, 10), ("small", "ml", ["move"], 3, 2), ("refused", "ml", ["move"], 11, 11),
+         ("absent", "ml", ["moon"], None, 1), ("cells", "lookup", ["move"], None, 1)],
+        "config_id string, kind string, features array<string>, max_training_rows int, min_training_rows int")
+    got = {}
+    for r in M.training_split(ticks, configs, ["move"]).collect():
+        got.setdefault((r.config_id, r.role), set()).add((r.market_id, r.datetime.second))
+    early, late = [("early", s) for s in range(1, 6)], [("late", s) for s in (0, 2, 3, 4, 5)]
+    newest = {("late", s) for s in (3, 4, 5)}
+    assert got == {("split", "train"): {*early, *late[:3]}, ("split", "test"): set(late[3:]),
+                   ("small", "train"): newest, ("small", "test"): newest}
+
+
+def test_boosted_trees_find_a_step(spark):
+    rows = spark.createDataFrame([(float(x), float(x % 2), int(x >= 20)) for x in range(40)],
+                                 "step double, noise double, label int")
+    fit = M.fit_boosted(rows, ["step", "noise"], n_estimators=3, learning_rate=0.3, max_depth=2)
+    assert fit["rows"] == 40 and fit["importances"][0] > 0.99
+    scored = M.score_pipeline(rows, fit["model"], ["step", "noise"]).collect()
+    assert len(scored) == 40 and all((r.predicted_prob > 0.5) == (r.label == 1) for r in scored)
+
+
 def test_model_catalog_and_history(spark):
     d = folder("odd")
     catalog = {r["config_id"]: r for r in MP.model_catalog(spark, d).collect()}
@@ -91,3 +121,12 @@ def test_model_catalog_and_history(spark):
             assert r["usable"] is None and r["latest_model_id"] is None
     hist = MP.model_history(spark, d).collect()
     assert all(r["recency"] >= 1 for r in hist)
+
+
+def test_fits_notice_changed_input_files(spark, tmp_path):
+    """Also where the folder is named by a URI."""
+    for data in (str(tmp_path), f"file://{tmp_path}"):
+        before = MP._inputs_fingerprint(spark, data)
+        assert before == MP._inputs_fingerprint(spark, data)
+        spark.range(3).write.mode("append").parquet(f"{data}/candle_ticks.parquet")
+        assert before != MP._inputs_fingerprint(spark, data)
