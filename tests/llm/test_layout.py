@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from candlewright.llm import resharding, sequence_packing, source_mixing
+from candlewright.llm import queries, resharding, sequence_packing, source_mixing
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -121,6 +121,27 @@ def test_shards_are_rewritten_whole_where_documents_have_no_id(spark, make_docs,
         resharding.rewrite_affected(docs, placement, str(tmp_path / "other"))
 
 
+def test_balanced_shards_hold_the_documents_themselves(spark, make_docs, odd_rows, tmp_path):
+    make_docs([*odd_rows, *odd_rows[:3]]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.balanced_shards(spark, str(tmp_path), str(tmp_path / "shards")).collect()
+    docs = queries.documents(spark, str(tmp_path))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    unchanged = {r.shard for r in got} - {r.shard for r in back.select("shard").distinct().collect()}
+    assert all(r.old_shard == r.shard for r in got if r.shard in unchanged)
+    files = Counter((r.doc_id, zlib.crc32((r.text or "").encode()), r.shard, r.slot) for r in back.collect())
+    assert files and files == Counter(
+        (r.doc_id, r.text_crc32, r.shard, r.slot) for r in got if r.shard not in unchanged)
+    assert len(got) == docs.count() and not back.select(docs.columns).exceptAll(docs).count()
+
+
+def test_shards_that_keep_their_documents_are_not_written(spark, make_docs, tmp_path):
+    docs = make_docs([(i, "x" * (900 if i % 3 == 0 else 10), "en", str(i % 3)) for i in range(90)])
+    old, capacities = F.col("source").cast("int"), [20_000, 7_360, 330]
+    got = resharding.reshard_files(docs, old, 3, str(tmp_path / "new"), capacities)
+    assert sorted(got.collect()) == sorted(resharding.reshard(docs, old, 3, capacities).collect())
+    assert {r.shard for r in spark.read.parquet(str(tmp_path / "new")).select("shard").collect()} == {0, 1}
+
+
 def expected_targets(rows, share=1.5, most=2.0):
     sizes = Counter()
     for r in rows:
