@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewright.operators import models as M
 from candlewright.plans import models as MP
+from candlewright.sources import tables
 
 
 def folder(name):
@@ -102,6 +103,29 @@ def test_training_split_by_hand(spark):
                    ("small", "train"): newest, ("small", "test"): newest}
 
 
+def test_repeats_in_large_tables_are_dropped_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 2000, 1, 1).select((F.col("id") % 1500).alias("id"), F.lit(1.5).alias("price"))
+    found = tables.drop_repeats(rows, ["id"])
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500 and len(per_task) > 15 and max(per_task) < 150
+
+
+def test_split_counts_tied_ticks_of_cut_markets(spark):
+    """One long market over several hours; its cap and its split both fall between ticks of equal time."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [("long", start + dt.timedelta(minutes=i // 4), 300, 0.5, 0.5, float(i), 1) for i in range(1000)]
+    ticks = spark.createDataFrame(rows, "market_id string, datetime timestamp, candle_ts long, yes_price double, "
+                                        "no_price double, move double, label int")
+    configs = spark.createDataFrame([("capped", "ml", ["move"], 503, 10), ("whole", "ml", ["move"], None, 10)],
+                                    "config_id string, kind string, features array<string>, max_training_rows int, "
+                                    "min_training_rows int")
+    got = M.training_split(ticks, configs, ["move"]).groupBy("config_id", "role").agg(
+        F.count("*").alias("n"), F.count_distinct("move").alias("moves")).collect()
+    assert sorted(map(tuple, got)) == [("capped", "test", 101, 101), ("capped", "train", 402, 402),
+                                       ("whole", "test", 200, 200), ("whole", "train", 800, 800)]
+
+
 def test_boosted_trees_find_a_step(spark):
     rows = spark.createDataFrame([(float(x), float(x % 2), int(x >= 20)) for x in range(40)],
                                  "step double, noise double, label int")
