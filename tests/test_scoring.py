@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from candlewright.operators import scoring
 from candlewright.operators.scoring import score_with_saved
 from candlewright.plans import models as MP
 
@@ -49,6 +50,19 @@ def test_each_kind_of_model_scores_with_the_version_in_use(spark):
     assert got == pytest.approx(want)
 
 
+def test_trees_score_ticks_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_BATCH", 7)
+    tree = [(0, 0, 0, 20.0, 1, 2, None), (0, 1, None, None, None, None, -1.0), (0, 2, None, None, None, None, 1.0)]
+    saved = spark.createDataFrame([("tree1", "tree", at(0), ["time_remaining"], 0.5, [], [], [], tree, [])], SAVED)
+    configs = spark.createDataFrame([("tree", "{}")], "config_id string, params_json string")
+    ticks = spark.createDataFrame([("a", at(1 + i), i, 0.5, 0.5, 0.0) for i in range(50)],
+                                  "market_id string, datetime timestamp, time_remaining int, yes_price double, "
+                                  "no_price double, pct_change_binance double")
+    got = {r["time_remaining"]: r["predicted_prob"]
+           for r in score_with_saved(ticks, saved, configs, ["time_remaining"]).collect()}
+    assert got == pytest.approx({i: 1 / (1 + math.exp(0.5 if i <= 20 else -1.5)) for i in range(50)})
+
+
 def test_backtest_trades_rest_on_models_saved_before_them(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     trades = MP.strategy_backtest(spark, d).collect()
