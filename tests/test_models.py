@@ -126,6 +126,19 @@ def test_split_counts_tied_ticks_of_cut_markets(spark):
                                        ("whole", "test", 200, 200), ("whole", "train", 800, 800)]
 
 
+def test_fits_of_one_algorithm_leave_other_strategies_rows_alone(spark, monkeypatch):
+    asked = []
+
+    def no_rows(spark, data_dir, config_ids=None, markets=None):
+        asked.append(config_ids)
+        return spark.createDataFrame([], "config_id string, role string")
+
+    monkeypatch.setattr(MP, "split_rows", no_rows)
+    d = folder("sf0.01")
+    assert not list(MP.fit_all(spark, d, MP.BOOSTED))
+    assert asked == [[c["config_id"] for c in MP._ml_configs(spark, d, MP.BOOSTED)]]
+
+
 def test_boosted_trees_find_a_step(spark):
     rows = spark.createDataFrame([(float(x), float(x % 2), int(x >= 20)) for x in range(40)],
                                  "step double, noise double, label int")
