@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from candlewright.operators.ledger import first_ticks_at_stop
 from candlewright.operators import replays as RP
 from candlewright.operators.ticks import earliest_resolution
 from candlewright.plans import backtests as BT
@@ -179,3 +180,15 @@ def test_risk_by_hand(spark):
     same(got, {("a",): ("a", 1.0, 3.0, at(10), at(20), at(7200), 3.0, at(5)),
                ("b",): ("b", 1.0, 0.0, None, None, None, 1.0, at(0)),
                ("unknown",): ("unknown", 0.0, 0.0, None, None, None, 0.0, at(3))}, ["strategy"])
+
+
+def test_equal_orders_are_each_stopped(spark):
+    start = dt.datetime(2026, 3, 1)
+    orders = spark.createDataFrame([("m", start, 0.4)] * 2 + [("m", start, 0.1)],
+                                   "market_id string, opened_at timestamp, stop_at double")
+    ticks = spark.createDataFrame(
+        [("m", start + dt.timedelta(seconds=s), p, 0.5) for s, p in
+         [(0, 0.2), (60, 0.5), (120, 0.39), (120, 0.38), (130, 0.3), (400, 0.2)]],
+        "market_id string, datetime timestamp, yes_price double, no_price double")
+    got = [(r.stop_at, r.exit_at, r.exit_price) for r in first_ticks_at_stop(orders, ticks).collect()]
+    assert got == [(0.4, start + dt.timedelta(seconds=120), 0.38)] * 2
