@@ -167,3 +167,19 @@ def test_fits_notice_changed_input_files(spark, tmp_path):
         assert before == MP._inputs_fingerprint(spark, data)
         spark.range(3).write.mode("append").parquet(f"{data}/candle_ticks.parquet")
         assert before != MP._inputs_fingerprint(spark, data)
+
+
+def test_split_sends_no_table_of_markets_to_every_task(spark):
+    """What every task gets of a split is a row per strategy, however many markets there are."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(f"m{m:03}", start + dt.timedelta(minutes=m), 300 * m, 0.5, 0.5, 1.0, 1) for m in range(300)]
+    ticks = spark.createDataFrame(rows, "market_id string, datetime timestamp, candle_ts long, yes_price double, "
+                                        "no_price double, move double, label int")
+    configs = spark.createDataFrame([("capped", "ml", ["move"], 200, 10)],
+                                    "config_id string, kind string, features array<string>, max_training_rows int, "
+                                    "min_training_rows int")
+    split = M.training_split(ticks, configs, ["move"])
+    assert split.where("role = 'train'").agg(F.min("market_id"), F.max("market_id")).first()[:] == ("m100", "m259")
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_blk" not in line]
+    assert joins and not any("market_id" in line.split("strategy=broadcast")[0] and "_cut" not in line for line in joins)
