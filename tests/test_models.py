@@ -169,6 +169,35 @@ def test_fits_notice_changed_input_files(spark, tmp_path):
         assert before != MP._inputs_fingerprint(spark, data)
 
 
+def test_capped_fits_prepare_only_the_newest_markets(spark, tmp_path):
+    """Ten markets of ten ticks; the newest one is stored five times over, so its repeats must not fill the cap."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    ticks = [(f"m{m}", start + dt.timedelta(seconds=300 * m + s), 0.5, 0.5)
+             for m in range(10) for s in range(10) for _ in range(5 if m == 9 else 1)]
+    known = spark.createDataFrame(ticks, "market_id string, datetime timestamp, yes_price double, no_price double")
+    blank = spark.createDataFrame([], tables.TICK_SUPERSET_SCHEMA)
+    current = blank.unionByName(known, allowMissingColumns=True)
+    current.drop("btc_usd").write.parquet(f"{tmp_path}/candle_ticks.parquet")
+    blank.write.parquet(f"{tmp_path}/legacy_ticks.parquet")
+    spark.createDataFrame(
+        [(f"m{m}", int(start.timestamp()) + 300 * m, 300, None, True, start, "five") for m in range(10)],
+        "market_id string, candle_ts long, interval_s int, resolved_yes_gamma boolean, resolved_yes_binance boolean, "
+        "resolved_at timestamp, series string").write.parquet(f"{tmp_path}/resolutions.parquet")
+    spark.createDataFrame(
+        [("capped", "ml", ["spread"], 25, 10), ("whole", "ml", ["time_remaining"], None, 10)],
+        "config_id string, kind string, features array<string>, max_training_rows int, min_training_rows int"
+    ).write.parquet(f"{tmp_path}/strategy_configs.parquet")
+
+    starts = tables.resolutions(spark, str(tmp_path)).select("market_id", "candle_ts")
+    rows = MP.newest_labelled_rows(spark, str(tmp_path), 25, starts)
+    markets = {r.market_id: r.n for r in rows.groupBy("market_id").agg(F.count("*").alias("n")).collect()}
+    assert markets == {f"m{m}": 10 for m in range(4, 10)}
+    split = MP.split_rows(spark, str(tmp_path)).groupBy("config_id", "role").agg(
+        F.count("*").alias("n"), F.min("market_id").alias("first"), F.max("market_id").alias("last")).collect()
+    assert sorted(map(tuple, split)) == [("capped", "test", 5, "m9", "m9"), ("capped", "train", 20, "m7", "m9"),
+                                         ("whole", "test", 20, "m8", "m9"), ("whole", "train", 80, "m0", "m7")]
+
+
 def test_split_sends_no_table_of_markets_to_every_task(spark):
     """What every task gets of a split is a row per strategy, however many markets there are."""
     start = dt.datetime(2026, 3, 1)
