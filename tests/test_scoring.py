@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewright.operators import scoring
 from candlewright.operators.scoring import score_with_saved
@@ -75,3 +76,23 @@ def test_backtest_trades_rest_on_models_saved_before_them(spark):
         assert (t["pnl"] is None) == (t["exit_reason"] is None)
         if t["exit_reason"] == "resolved":
             assert t["pnl"] == pytest.approx(0.98 / t["yes_price"] - 1 if t["resolved_yes"] else -1.0)
+
+
+def test_tree_scores_of_many_ticks_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_BATCH", 5)
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 10)
+    tree = [(0, 0, 0, 100.0, 1, 2, None), (0, 1, None, None, None, None, -1.0), (0, 2, None, None, None, None, 1.0)]
+    saved = spark.createDataFrame([("tree1", "tree", at(0), ["time_remaining"], 0.5, [], [], [], tree, [])], SAVED)
+    rows = spark.createDataFrame([("tree1", f"m{i}", at(1), i, 0.5, 0.5, 0.0, [float(i)]) for i in range(200)],
+                                 "model_id string, market_id string, datetime timestamp, time_remaining int, "
+                                 "yes_price double, no_price double, pct_change_binance double, _x array<double>")
+    scored = scoring._tree_scores(rows.withColumn("config_id", F.lit("tree")), saved)
+    assert scored.rdd.getNumPartitions() == 20
+    assert {r.predicted_prob > 0.5 for r in scored.where("time_remaining > 100").collect()} == {True}
+    assert scored.count() == 200
+
+
+def test_backtest_scores_its_ticks_once(spark):
+    """The trades of a ledger are stored, so its plan holds no scoring step."""
+    ledger = MP.strategy_backtest(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert "FlatMapCoGroupsInArrow" not in ledger._jdf.queryExecution().optimizedPlan().toString()
